@@ -96,13 +96,13 @@ def context_counts(hits: DataFrame, k: int = 10) -> DataFrame:
 
 def context_ngrams(hits: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent unigrams and bigrams within each side's context window."""
-    def terms(c):
-        toks = F.filter(F.split(F.lower(c), r"[^\p{L}]+"), lambda t: t != "")
-        return tx.with_bigrams(toks)
+    def toks(c):
+        return F.filter(F.split(F.lower(c), r"[^\p{L}]+"), lambda t: t != "")
     t = hits.select(F.explode(F.array(
-        F.struct(F.lit("pre").alias("side"), terms(F.col("pre")).alias("terms")),
-        F.struct(F.lit("post").alias("side"), terms(F.col("post")).alias("terms")))).alias("s"))
-    e = t.select("s.side", F.explode("s.terms").alias("term"))
+        F.struct(F.lit("pre").alias("side"), toks(F.col("pre")).alias("toks")),
+        F.struct(F.lit("post").alias("side"), toks(F.col("post")).alias("toks")))).alias("s"))
+    t = t.select("s.side", "s.toks")
+    e = t.select("side", F.explode(tx.with_bigrams(F.col("toks"))).alias("term"))
     counts = e.groupBy("side", "term").agg(F.count(F.lit(1)).alias("n"))
     return top_per_group(counts, "side", "n", "term", k).select("side", "rank", "term", "n")
 
