@@ -78,6 +78,8 @@ def assert_same(spark_df, sql: str, tables_dir: str, tol: float = 1e-6):
     for g, w in zip(got, want):
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
+                if a == b:
+                    continue
                 assert abs(a - b) <= tol * max(1.0, abs(b)), (g, w)
             elif hasattr(b, "isoformat") and hasattr(a, "isoformat"):
                 assert a == b, (g, w)
