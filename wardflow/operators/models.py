@@ -105,10 +105,27 @@ def encoded(df: DataFrame, categorical: list[str], numeric: list[str]) -> tuple[
     return out, n
 
 
+ROWS_PER_PARTITION = 250_000
+
+
+def right_size(df: DataFrame) -> DataFrame:
+    """Persist model input in as many partitions as its size needs (about 250k rows each).
+
+    Iterative fits run several small jobs per iteration; tasks over a few
+    rows only add scheduling overhead, while large inputs keep their
+    parallelism.
+    """
+    n = df.count()
+    target = max(1, -(-n // ROWS_PER_PARTITION))
+    if target < df.rdd.getNumPartitions():
+        df = df.coalesce(target)
+    return df.persist()
+
+
 def compare_models(data: DataFrame, splits: DataFrame, id_col: str, families=MODEL_FAMILIES,
                    threshold: float = 0.5, seed: int = 7, workers: int = 8, **family_params) -> DataFrame:
     """Fit each family on each repeat's training rows and report test AUC and accuracy (long table)."""
-    d = data.join(splits.select("repeat", id_col, "split"), id_col).persist()
+    d = right_size(data.join(splits.select("repeat", id_col, "split"), id_col))
     n_features = len(d.select("features").first()[0])
     repeats = sorted(r.repeat for r in splits.select("repeat").distinct().collect())
 
@@ -137,7 +154,7 @@ def compare_models(data: DataFrame, splits: DataFrame, id_col: str, families=MOD
 def cross_validate(data: DataFrame, folds: DataFrame, id_col: str, family: str, settings: list[dict],
                    seed: int = 7, workers: int = 8, threshold: float = 0.5) -> DataFrame:
     """Mean AUC and accuracy over folds for every setting: one row per setting index."""
-    d = data.join(folds.select(id_col, "fold"), id_col).persist()
+    d = right_size(data.join(folds.select(id_col, "fold"), id_col))
     n_features = len(d.select("features").first()[0])
     ks = sorted(r.fold for r in folds.select("fold").distinct().collect())
 

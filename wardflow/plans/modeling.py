@@ -96,7 +96,7 @@ def fit_ensemble(spark: SparkSession, tables_dir: str, families=("LR", "RF", "GB
     """Fit families on train, weight them by validation AUC, report val and test AUC of each and the blend."""
     d = encoded_stays(spark, tables_dir)
     split = sampling.stratified_split(d.select("hadm_id", "label"), "label", "hadm_id", 0.2, 0.2, SEED)
-    d = d.join(split.select("hadm_id", "split"), "hadm_id").persist()
+    d = models.right_size(d.join(split.select("hadm_id", "split"), "hadm_id"))
     n_features = len(d.select("features").first()[0])
     fitted = models.run_parallel([
         (lambda f=f: (f, models.fit([], f, d.filter(F.col("split") == "train"), n_features)))
