@@ -38,11 +38,12 @@ def keep_longest_note(notes: DataFrame) -> DataFrame:
 def dedup_exact_text(notes: DataFrame) -> DataFrame:
     """One note per distinct text, the one with the largest row_id, with the number of copies.
 
-    Grouped on a SHA-256 of the text with the text itself as a second key, so
-    equal texts meet in one aggregate without sorting long strings.
+    Grouped on the SHA-256 digest and length of the text, so only fixed-size
+    keys are shuffled, never the texts themselves.
     """
-    d = notes.filter(F.col("text").isNotNull()).select("row_id", "subject_id", "hadm_id", "text")
-    g = d.groupBy(F.sha2("text", 256).alias("_h"), "text").agg(
+    d = notes.filter(F.col("text").isNotNull()).select(
+        "row_id", "subject_id", "hadm_id", F.sha2("text", 256).alias("_h"), F.length("text").alias("_n"))
+    g = d.groupBy("_h", "_n").agg(
         F.max_by(F.struct("row_id", "subject_id", "hadm_id"), "row_id").alias("k"),
         F.count(F.lit(1)).alias("copies"))
     return g.select("k.row_id", "k.subject_id", "k.hadm_id", "copies")
