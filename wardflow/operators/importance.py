@@ -68,7 +68,9 @@ def permutation_importance(model, test: DataFrame, features: list[str], id_col:
 
     score_fn = score_fn or (lambda df: df)
     base = roc_auc(score_fn(model.transform(test)), label=label).select(F.col("auc").alias("_base"))
-    perm = permuted_copies(test, features, id_col, repeats, seed)
+    # The copies come from two ranked orders per feature and the AUC reads its
+    # input in several passes: save the copies once so no pass ranks again.
+    perm = permuted_copies(test, features, id_col, repeats, seed).checkpoint()
     aucs = roc_auc(score_fn(model.transform(perm)), by=["feature", "repeat"], label=label)
     drops = aucs.crossJoin(F.broadcast(base)).withColumn("drop", F.col("_base") - F.col("auc"))
     return drops.groupBy("feature").agg(F.avg("drop").alias("mean_drop"), F.stddev_samp("drop").alias("sd_drop"))
