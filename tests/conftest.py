@@ -18,6 +18,7 @@ TABLES = ("patients admissions icustays services diagnoses_icd procedures_icd ch
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("wardflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
