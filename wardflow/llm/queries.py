@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wardflow.llm import packing, simhash
+from wardflow.llm import packing, pages, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,23 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the documents labelled good, and whether it is kept."""
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1")
+    return quality.score_quality(_table(spark, tables_dir, "documents"), trusted)
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return pages.extract_text(_table(spark, tables_dir, "pages"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity; a fifth of the ids is held out of the labelled examples."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    labels = _table(spark, tables_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest")
