@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wardflow.llm import packing, pages, quality, simhash, toxicity
+from wardflow.llm import fingerprints, line_dedup, packing, pages, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without lines that repeat earlier ones, and the positions taken out."""
+    found = line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "text", "removed")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint against those of an edited form and of the next document."""
+    return fingerprints.compare_with_edited(_table(spark, tables_dir, "documents"))
