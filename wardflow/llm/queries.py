@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wardflow.llm import fingerprints, line_dedup, packing, pages, quality, simhash, toxicity
+from wardflow.llm import (fingerprints, line_dedup, mixing, packing, pages, private_data, quality, simhash, toxicity,
+                           vector_dedup)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,27 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint against those of an edited form and of the next document."""
     return fingerprints.compare_with_edited(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's number of near-duplicates with its label, and their group."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of each document to be drawn for the levelled mix, and whether it is."""
+    return mixing.sample_to_targets(_table(spark, tables_dir, "documents")).drop("text_hash")
+
+
+def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many checked spans of personal data each document holds, their digest, and all spans."""
+    found = private_data.find_private_data(_table(spark, tables_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, private_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))

@@ -2,8 +2,8 @@
 
 Up to `MAX_EXAMPLES` labelled documents are the examples. Their terms are words
 and the first letters of longer words, so an inflected form still matches. The
-vocabulary is the terms whose document frequency differs most between toxic and
-clean examples. Every document is compared with all examples by exact TF-IDF
+vocabulary is the terms that toxic examples hold most clearly more often than
+clean ones. Every document is compared with all examples by exact TF-IDF
 cosine over that vocabulary. Examples lie in blocks of similar ones, and an
 inverted index holds each term's largest weight in each block. A search visits
 blocks by falling upper bound and stops when no block left can beat the
@@ -23,13 +23,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-MAX_EXAMPLES = 50_000
-MAX_TERMS = 10_000
+MAX_EXAMPLES = 30_000
+MAX_TERMS = 5_000
 MIN_DEVIATIONS = 4.0
 NEIGHBOURS = 15
 BLOCK = 128
 PRIOR_WEIGHT = 1.0
 STARTS = (4, 5)
+ENTRIES = ["example", "doc_id", "toxic", "term", "weight"]
 
 _WORD = re.compile(r"\w+")
 
@@ -45,36 +46,38 @@ def terms_of(text: str | None) -> Counter:
     return found
 
 
+def unit_vector(found: Counter, terms: dict[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the known terms, ascending, and TF-IDF weights of unit length."""
+    known = sorted((terms[term], n) for term, n in found.items() if term in terms)
+    term = np.array([t for t, _ in known], np.int64)
+    weight = (1 + np.log([n for _, n in known])) * idf[term] if known else np.empty(0)
+    return term, weight / (np.sqrt((weight ** 2).sum()) or 1)
+
+
 class NearestExamples:
-    """Exact top neighbours by cosine over a block-max inverted index."""
+    """Exact top neighbours by cosine over a block-max inverted index.
 
-    def __init__(self, terms: dict[str, int], idf: np.ndarray, base_rate: float,
-                 examples: list[tuple[int, int, Counter]]):
+    `entries` has a row for each term of each example: example, doc_id, toxic,
+    term, weight.
+    """
+
+    def __init__(self, terms: dict[str, int], idf: np.ndarray, base_rate: float, entries: pd.DataFrame):
         self.terms, self.idf, self.base_rate = terms, idf, base_rate
-        vectors = [(self.vector(found), doc_id, toxic) for doc_id, toxic, found in examples]
-        # Examples with the same strongest terms are neighbours in the blocks.
-        vectors = sorted((x for x in vectors if len(x[0][0])),
-                         key=lambda x: (x[0][0][np.argsort(-x[0][1], kind="stable")].tolist(), x[1]))
-        self.ids = np.array([x[1] for x in vectors], np.int64)
-        self.toxic = np.array([x[2] for x in vectors], float)
-        lengths = np.array([len(x[0][0]) for x in vectors], np.int64)
-        self.row = np.repeat(np.arange(len(vectors)), lengths)
-        self.term = np.concatenate([x[0][0] for x in vectors]) if vectors else np.empty(0, np.int64)
-        self.weight = np.concatenate([x[0][1] for x in vectors]) if vectors else np.empty(0)
-        self.blocks = -(-len(vectors) // BLOCK)
+        # Examples with the same strongest term lie side by side.
+        entries = entries.drop_duplicates(["example", "term"]).sort_values(["example", "weight", "term"], ascending=[True, False, True])
+        entries = entries.assign(strongest=entries.groupby("example")["term"].transform("first"))
+        entries = entries.sort_values(["strongest", "example", "term"])
+        own = entries.drop_duplicates("example")
+        self.ids, self.toxic = own["doc_id"].to_numpy(np.int64), own["toxic"].to_numpy(float)
+        self.row = pd.factorize(entries["example"])[0]
+        self.term, self.weight = entries["term"].to_numpy(np.int64), entries["weight"].to_numpy(float)
+        self.blocks = -(-len(own) // BLOCK)
         self.starts = np.searchsorted(self.row, np.arange(self.blocks + 1) * BLOCK)
         most = pd.Series(self.weight).groupby([self.term, self.row // BLOCK]).max()
         self.most = most.to_numpy()
         self.most_block = most.index.get_level_values(1).to_numpy().astype(np.int64)
         self.most_start = np.searchsorted(most.index.get_level_values(0).to_numpy(), np.arange(len(terms) + 1))
 
-    def vector(self, found: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers, ascending, and weights of unit length."""
-        known = sorted((self.terms[term], n) for term, n in found.items() if term in self.terms)
-        term = np.array([t for t, _ in known], np.int64)
-        weight = (1 + np.log([n for _, n in known])) * self.idf[term] if known else np.empty(0)
-        return term, weight / (np.sqrt((weight ** 2).sum()) or 1)
-
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the nearest examples, best first, without those of cosine zero."""
         bound = np.zeros(self.blocks)
@@ -98,7 +101,7 @@ class NearestExamples:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """The score of a text and the ids of its nearest examples."""
-        rows, cosines = self.nearest(*self.vector(terms_of(text)))
+        rows, cosines = self.nearest(*unit_vector(terms_of(text), self.terms, self.idf))
         votes = cosines ** 2
         score = (votes @ self.toxic[rows] + PRIOR_WEIGHT * self.base_rate) / (votes.sum() + PRIOR_WEIGHT)
         return float(score), self.ids[rows].tolist()
@@ -124,31 +127,33 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     once = (docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(F.broadcast(picked), "doc_id")
             .groupBy("text_hash").agg(F.min_by("toxic", "doc_id").alias("toxic"), F.min("doc_id").alias("doc_id")))
-    examples = docs.join(F.broadcast(once.select("doc_id", "toxic")), "doc_id").select("doc_id", "toxic", "text")
+    examples = docs.join(F.broadcast(once.select("doc_id", "toxic")), "doc_id").select(
+        F.xxhash64("doc_id", "text").alias("example"), "doc_id", "toxic", "text")
     counts = (examples.mapInPandas(_term_counts, "term string, toxic long, clean long")
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     total = counts.where("term = ''").first()
     toxic, clean = (total["toxic"], total["clean"]) if total else (0, 0)
     if not toxic or not clean:
-        return NearestExamples({}, np.empty(0), float(toxic > 0), [])
+        return NearestExamples({}, np.empty(0), float(toxic > 0), pd.DataFrame(columns=ENTRIES))
     share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    gap = F.abs(F.col("toxic") / toxic - F.col("clean") / clean)
+    gap = F.col("toxic") / toxic - F.col("clean") / clean
     deviations = gap / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
     chosen = (counts.where("term != ''").where(share < 1).withColumn("deviations", deviations)
-              .where(F.col("deviations") >= MIN_DEVIATIONS).orderBy(F.desc("deviations"), "term").limit(MAX_TERMS).toPandas())
+              .where(F.col("deviations") >= MIN_DEVIATIONS).orderBy(F.desc("deviations"), "term").limit(MAX_TERMS).toArrow().to_pandas())
     terms = {term: i for i, term in enumerate(chosen["term"])}
     idf = np.log((1 + toxic + clean) / (1 + (chosen["toxic"] + chosen["clean"]).to_numpy(float))) + 1
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [{terms[t]: n for t, n in terms_of(text).items() if t in terms} for text in batch.pop("text")]
-            yield batch.assign(terms=[list(f) for f in found], counts=[list(f.values()) for f in found])
-
-    names = list(terms)
-    rows = examples.mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, counts array<int>").toPandas()
-    return NearestExamples(terms, idf, toxic / (toxic + clean), [
-        (int(doc_id), int(label), Counter({names[t]: n for t, n in zip(found, counts)}))
-        for doc_id, label, found, counts in rows.sort_values("doc_id").itertuples(index=False)])
+            if batch.empty:
+                continue
+            found = [unit_vector(terms_of(text), terms, idf) for text in batch.pop("text")]
+            each = batch.loc[batch.index.repeat([len(term) for term, _ in found])]
+            yield each.assign(term=np.concatenate([term for term, _ in found]), weight=np.concatenate([w for _, w in found]))
+
+    entries = examples.mapInPandas(
+        vectors, "example long, doc_id long, toxic int, term int, weight float").toArrow().to_pandas()
+    return NearestExamples(terms, idf, toxic / (toxic + clean), entries)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
