@@ -225,17 +225,18 @@ def _without(text: Column, removed: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The same rows and columns with repeated lines taken out of the texts, and `removed`, their positions.
+                        max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
+                        removed_col: str = "removed") -> DataFrame:
+    """The same rows and columns with repeated lines taken out of the texts, and the positions taken out.
 
-    `removed` is null where nothing was taken out. It replaces a column of that
-    name. A document whose lines all repeat earlier ones is left with an empty
+    `removed_col` is null where nothing was taken out. It replaces a column of
+    that name. A document whose lines all repeat earlier ones is left with an empty
     text.
     """
     found = repeated_lines(docs, id_col, text_col, max_edits, min_chars)
-    own = docs.drop("removed").alias("own")
+    own = docs.drop(removed_col).alias("own")
     joined = own.join(found.alias("found"), F.col(f"own.{id_col}").cast("long").eqNullSafe(F.col("found.doc_id"))
                       & (F.xxhash64(f"own.{text_col}") == F.col("found.text_hash")), "left")
     columns = [_without(F.col(f"own.{c}"), F.col("found.removed")).alias(c) if c == text_col else F.col(f"own.`{c}`")
                for c in own.columns]
-    return joined.select(*columns, F.col("found.removed").alias("removed"))
+    return joined.select(*columns, F.col("found.removed").alias(removed_col))
