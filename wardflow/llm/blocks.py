@@ -73,6 +73,21 @@ def group_bounds(number: np.ndarray, least: int = 1) -> Iterator[tuple[int, int]
             start = end
 
 
+def pairs_within(number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows of one group, from ascending group numbers."""
+    left, right = [], []
+    rows = np.arange(len(number))
+    for lag in range(1, len(number)):
+        rows = rows[rows + lag < len(number)]
+        rows = rows[number[rows] == number[rows + lag]]
+        if not len(rows):
+            break
+        left.append(rows)
+        right.append(rows + lag)
+    none = [np.empty(0, np.int64)]
+    return np.concatenate(left or none), np.concatenate(right or none)
+
+
 def roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest item linked with each of `count` items, directly or through others."""
     root = np.arange(count)

@@ -14,7 +14,7 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for each node with a link; the component is its smallest node.
+    """(node, component) for each linked node but the smallest of its component, which names it.
 
     `links` has long columns `a` and `b`. Each pass hangs every neighbour of a
     node below the node's smallest neighbour, first those above the node, then

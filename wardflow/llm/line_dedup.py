@@ -22,7 +22,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from wardflow.llm.blocks import group_bounds, meet_in_blocks, whole_groups
+from wardflow.llm.blocks import meet_in_blocks, pairs_within, whole_groups
 from wardflow.llm.components import connected_components, saved
 
 MAX_EDITS = 2
@@ -31,6 +31,7 @@ BLOCK = 256
 FILTER_BITS = 26
 BLANK = " \t\r"
 LETTERS = 32
+SLICE = 200_000
 
 
 def _line_hash(line: str) -> int:
@@ -72,10 +73,13 @@ def within_edits(lines: list[str], left: np.ndarray, right: np.ndarray, max_edit
     np.add.at(counts, (np.repeat(np.arange(len(lines)), length), chars % LETTERS), 1)
     offset = np.cumsum(length) - length
     near = np.zeros(len(left), bool)
-    apart = counts[left] - counts[right]
-    alive = np.flatnonzero((np.abs(length[left] - length[right]) <= max_edits)
-                           & (np.maximum(apart, 0).sum(axis=1) <= max_edits)
-                           & (np.maximum(-apart, 0).sum(axis=1) <= max_edits))
+    alive = np.flatnonzero(np.abs(length[left] - length[right]) <= max_edits)
+    close = []
+    for start in range(0, len(alive), SLICE):
+        some = alive[start:start + SLICE]
+        apart = counts[left[some]] - counts[right[some]]
+        close.append(some[np.maximum(np.maximum(apart, 0).sum(axis=1), np.maximum(-apart, 0).sum(axis=1)) <= max_edits])
+    alive = np.concatenate(close) if close else alive
     band = 2 * max_edits + 1
     everywhere = (1 << band) - 1
 
@@ -148,7 +152,7 @@ def _bitmap(lines: DataFrame) -> np.ndarray:
 
 
 def _near_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """(node, component) of lines, by hash, that are linked with another line."""
+    """(node, component) of lines, by hash, that are linked with a line of smaller hash."""
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lines = {line for text in batch["text"] for line in _stripped(text, min_chars)}
@@ -173,16 +177,15 @@ def _near_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, number in whole_groups(batches, BLOCK):
-            for start, end in group_bounds(number):
-                group = frame.iloc[start:end]
-                across = (group["low"] != group["high"]).iloc[0]
-                i, j = np.triu_indices(len(group), 1)
-                if across:
-                    block = group["block"].to_numpy()
-                    i, j = i[block[i] != block[j]], j[block[i] != block[j]]
-                near = within_edits(group["text"].tolist(), i, j, max_edits)
-                ids = group["line"].to_numpy()
-                yield pd.DataFrame({"a": ids[i[near]], "b": ids[j[near]]})
+            block, across = frame["block"].to_numpy(), (frame["low"] != frame["high"]).to_numpy()
+            i, j = pairs_within(number)
+            meets = ~across[i] | (block[i] != block[j])
+            # A pair that shares several substrings is verified once.
+            line, own = np.unique(frame["line"].to_numpy(), return_index=True)
+            at = np.searchsorted(line, frame["line"].to_numpy())
+            i, j = np.unique(np.sort(np.stack([at[i[meets]], at[j[meets]]]), axis=0), axis=1)
+            near = within_edits(frame["text"].iloc[own].tolist(), i, j, max_edits)
+            yield pd.DataFrame({"a": line[i[near]], "b": line[j[near]]})
 
     groups = meet_in_blocks(shared, "line", BLOCK).join(wanted, "line")
     return connected_components(groups.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
