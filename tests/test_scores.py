@@ -39,3 +39,30 @@ def test_sofa_worked_cases(spark):
     assert (got[1].respiration, got[1].coagulation, got[1].liver, got[1].cardiovascular, got[1].cns,
             got[1].renal) == (3, 2, 1, 3, 0, 3)
     assert got[2].sofa == 0 and got[2].respiration is None and got[2].renal is None
+
+
+def test_sapsii_boundaries(spark):
+    columns = [cut.column for cuts in scores.SAPSII_CUTS.values() for cut in cuts if cut.column != "gcs_valid"]
+    columns = list(dict.fromkeys([*columns, "gcs_min"]))
+    healthy = {"age": 39, "heartrate_min": 70, "heartrate_max": 119, "sysbp_min": 100, "sysbp_max": 199, "tempc_min": 38.9,
+               "urineoutput": 1000, "bun_max": 27.9, "wbc_min": 1, "wbc_max": 19.9, "potassium_min": 3, "potassium_max": 4.9,
+               "sodium_min": 125, "sodium_max": 144, "bicarbonate_min": 20, "bilirubin_max": 3.9, "gcs_min": 14}
+    ill = {"age": 80, "heartrate_min": 39, "heartrate_max": 160, "sysbp_min": 69, "sysbp_max": 200, "tempc_min": 39,
+           "pao2fio2_vent_min": 99, "urineoutput": 499, "bun_max": 84, "wbc_min": 0.9, "wbc_max": 20, "potassium_min": 2.9,
+           "potassium_max": 5, "sodium_min": 124, "sodium_max": 145, "bicarbonate_min": 14.9, "bilirubin_max": 6, "gcs_min": 3}
+    rows = [(i, i, "Medical", aids, None, None, *(None if c not in case else float(case[c]) for c in columns))
+            for i, (case, aids) in enumerate([(healthy, None), (ill, 17), ({}, None)])]
+    schema = "icustay_id long, hadm_id long, admission_class string, aids int, blood_cancer int, metastasis int, "
+    df = spark.createDataFrame(rows, schema + ", ".join(f"{c} double" for c in columns))
+    got = {r.icustay_id: r for r in scores.sapsii_from_inputs(df).collect()}
+    assert got[0].sapsii == 6 and got[0].pao2fio2_score is None
+    assert got[1].sapsii == 18 + 11 + 13 + 3 + 11 + 11 + 10 + 12 + 3 + 5 + 5 + 9 + 26 + 17 + 6
+    assert got[2].sapsii == 6 and got[2].age_score is None and got[2].comorbidity_score == 0
+
+
+def test_disease_codes(spark):
+    codes = ["042", "0449", "045", "20238", "20239", "20300", "20382", "20383", "2386", "23869", "1991", "19910", "1992", "20979", "78951"]
+    df = spark.createDataFrame([(c,) for c in codes], "icd9_code string")
+    found = {name: [r[0] for r in df.where(scores.has_disease(name)).collect()] for name in scores.DISEASE_CODES}
+    assert found == {"aids": ["042", "0449"], "blood_cancer": ["20238", "20300", "20382", "2386", "23869"],
+                     "metastasis": ["1991", "19910", "20979", "78951"]}

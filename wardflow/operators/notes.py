@@ -56,7 +56,7 @@ def kwic(docs: DataFrame, keyword: str, window: int = 35, id_col: str = "hadm_id
     in one array aggregate per document.
     """
     L = len(keyword)
-    pat = r"(?iU)\b" + keyword + r"\b"
+    pat = r"(?iU)\b\Q" + keyword + r"\E\b"
     pieces = F.split(F.col(text_col), pat, -1)
     offs = F.aggregate(
         F.slice(pieces, 1, F.size(pieces) - 1),

@@ -22,17 +22,18 @@ def row_count_report(spark: SparkSession, observed: dict[str, DataFrame | None],
     frames = []
     for name, df in observed.items():
         if df is None:
-            frames.append(spark.range(1).select(F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("observed_rows")))
+            frames.append(spark.range(1).select(F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("observed_rows"),
+                                                F.lit(False).alias("present")))
         else:
             frames.append(df.agg(F.count(F.lit(1)).alias("observed_rows"))
-                          .select(F.lit(name).alias("table_name"), "observed_rows"))
+                          .select(F.lit(name).alias("table_name"), "observed_rows", F.lit(True).alias("present")))
     counts = _union(frames)
     exp = spark.createDataFrame([(k, int(v)) for k, v in expected.items()] or [("", 0)],
                                 "table_name string, expected_rows bigint")
     if not expected:
         exp = exp.limit(0)
     out = counts.join(F.broadcast(exp), "table_name", "left")
-    status = F.when(F.col("expected_rows") == F.col("observed_rows"), "PASSED").otherwise("FAILED")
+    status = F.when(F.col("present") & (F.col("expected_rows") == F.col("observed_rows")), "PASSED").otherwise("FAILED")
     return out.select("table_name", "expected_rows", "observed_rows", status.alias("status"))
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wardflow.functions.codes import prefix_match
-from wardflow.functions.rules import case_column, case_sql
+from wardflow.functions.rules import PRESENT, above, at_least, below, worst_points
 from wardflow.functions.time import age_years, calendar_years, shift_hours
 from wardflow.operators import events as ev
 from wardflow.operators.events import Measure
@@ -40,7 +40,7 @@ CHARLSON_CONDITIONS = [
 # Pairs of which only the larger weighted flag counts.
 CHARLSON_EXCLUSIVE = [("mild_liver", "severe_liver"), ("diabetes", "diabetes_cc"), ("cancer", "metastatic")]
 # Age points: years <= 40, 50, 60, 70 give 0 to 3; older gives 4.
-CHARLSON_AGE_RULES = [("age <= 40", 0), ("age <= 50", 1), ("age <= 60", 2), ("age <= 70", 3)]
+CHARLSON_AGE_CUTS = above("age", {40: 1, 50: 2, 60: 3, 70: 4})
 
 
 def code_flags(codes: DataFrame, key: str, conditions, code_col: str = "icd9_code") -> DataFrame:
@@ -59,7 +59,7 @@ def charlson(admissions: DataFrame, patients: DataFrame, diagnoses: DataFrame) -
     age = (adm.join(patients.select("subject_id", "dob"), "subject_id", "inner")
            .select("hadm_id", age_years("dob", "admittime").alias("age")))
     out = (adm.join(flags, "hadm_id", "left").join(age, "hadm_id", "left")
-           .select("hadm_id", case_column(CHARLSON_AGE_RULES, 4).alias("age_score"),
+           .select("hadm_id", F.coalesce(worst_points(CHARLSON_AGE_CUTS), F.lit(4)).alias("age_score"),
                    *[F.coalesce(F.col(n), F.lit(0)).cast("int").alias(n) for n in names]))
     paired = {x for p in CHARLSON_EXCLUSIVE for x in p}
     terms = [F.col(n) * weight[n] for n in names if n not in paired]
@@ -149,58 +149,42 @@ def first_day_inputs(icustays: DataFrame, chartevents: DataFrame, labevents: Dat
             .join(urine, "icustay_id", "left")), pf
 
 
-# SAPS II components: output column and ordered rules (first match wins).
-SAPSII_RULES = {
-    "age_score": ([("age IS NULL", None), ("age < 40", 0), ("age < 60", 7), ("age < 70", 12),
-                   ("age < 75", 15), ("age < 80", 16), ("age >= 80", 18)], None),
-    "hr_score": ([("heartrate_max IS NULL", None), ("heartrate_min < 40", 11), ("heartrate_max >= 160", 7),
-                  ("heartrate_max >= 120", 4), ("heartrate_min < 70", 2),
-                  ("heartrate_max >= 70 AND heartrate_max < 120 AND heartrate_min >= 70 AND heartrate_min < 120", 0)],
-                 None),
-    "sysbp_score": ([("sysbp_min IS NULL", None), ("sysbp_min < 70", 13), ("sysbp_min < 100", 5),
-                     ("sysbp_max >= 200", 2),
-                     ("sysbp_max >= 100 AND sysbp_max < 200 AND sysbp_min >= 100 AND sysbp_min < 200", 0)], None),
-    "temp_score": ([("tempc_max IS NULL", None), ("tempc_min < 39.0", 0), ("tempc_max >= 39.0", 3)], None),
-    "pao2fio2_score": ([("pao2fio2_vent_min IS NULL", None), ("pao2fio2_vent_min < 100", 11),
-                        ("pao2fio2_vent_min < 200", 9), ("pao2fio2_vent_min >= 200", 6)], None),
-    "uo_score": ([("urineoutput IS NULL", None), ("urineoutput < 500.0", 11), ("urineoutput < 1000.0", 4),
-                  ("urineoutput >= 1000.0", 0)], None),
-    "bun_score": ([("bun_max IS NULL", None), ("bun_max < 28.0", 0), ("bun_max < 84.0", 6),
-                   ("bun_max >= 84.0", 10)], None),
-    "wbc_score": ([("wbc_max IS NULL", None), ("wbc_min < 1.0", 12), ("wbc_max >= 20.0", 3),
-                   ("wbc_max >= 1.0 AND wbc_max < 20.0 AND wbc_min >= 1.0 AND wbc_min < 20.0", 0)], None),
-    "potassium_score": ([("potassium_max IS NULL", None), ("potassium_min < 3.0", 3), ("potassium_max >= 5.0", 3),
-                         ("potassium_max >= 3.0 AND potassium_max < 5.0 AND potassium_min >= 3.0 "
-                          "AND potassium_min < 5.0", 0)], None),
-    "sodium_score": ([("sodium_max IS NULL", None), ("sodium_min < 125", 5), ("sodium_max >= 145", 1),
-                      ("sodium_max >= 125 AND sodium_max < 145 AND sodium_min >= 125 AND sodium_min < 145", 0)],
-                     None),
-    "bicarbonate_score": ([("bicarbonate_max IS NULL", None), ("bicarbonate_min < 15.0", 5),
-                           ("bicarbonate_min < 20.0", 3),
-                           ("bicarbonate_max >= 20.0 AND bicarbonate_min >= 20.0", 0)], None),
-    "bilirubin_score": ([("bilirubin_max IS NULL", None), ("bilirubin_max < 4.0", 0), ("bilirubin_max < 6.0", 4),
-                         ("bilirubin_max >= 6.0", 9)], None),
-    "gcs_score": ([("gcs_min IS NULL", None), ("gcs_min < 3", None), ("gcs_min < 6", 26), ("gcs_min < 9", 13),
-                   ("gcs_min < 11", 7), ("gcs_min < 14", 5), ("gcs_min >= 14 AND gcs_min <= 15", 0)], None),
-    "comorbidity_score": ([("aids = 1", 17), ("hem = 1", 10), ("mets = 1", 9)], 0),
-    "admissiontype_score": ([("admission_class = 'ScheduledSurgical'", 0), ("admission_class = 'Medical'", 6),
-                             ("admission_class = 'UnscheduledSurgical'", 8)], None),
+# SAPS II components scored by cut points.
+SAPSII_CUTS = {
+    "age_score": [at_least("age", {40: 7, 60: 12, 70: 15, 75: 16, 80: 18})],
+    "hr_score": [below("heartrate_min", {40: 11, 70: 2}), at_least("heartrate_max", {120: 4, 160: 7})],
+    "sysbp_score": [below("sysbp_min", {70: 13, 100: 5}), at_least("sysbp_max", {200: 2})],
+    "temp_score": [at_least("tempc_min", {39: 3})],
+    "pao2fio2_score": [below("pao2fio2_vent_min", {100: 11, 200: 9, PRESENT: 6})],
+    "uo_score": [below("urineoutput", {500: 11, 1000: 4})],
+    "bun_score": [at_least("bun_max", {28: 6, 84: 10})],
+    "wbc_score": [below("wbc_min", {1: 12}), at_least("wbc_max", {20: 3})],
+    "potassium_score": [below("potassium_min", {3: 3}), at_least("potassium_max", {5: 3})],
+    "sodium_score": [below("sodium_min", {125: 5}), at_least("sodium_max", {145: 1})],
+    "bicarbonate_score": [below("bicarbonate_min", {15: 5, 20: 3})],
+    "bilirubin_score": [at_least("bilirubin_max", {4: 4, 6: 9})],
+    "gcs_score": [below("gcs_valid", {6: 26, 9: 13, 11: 7, 14: 5})],
 }
-
-# SAPS II chronic disease codes: AIDS by prefix; blood cancer and metastasis by
-# whole-code ranges or prefixes.
-SAPSII_DISEASES = {
-    "aids": ["SUBSTR(icd9_code, 1, 3) BETWEEN '042' AND '044'"],
-    "hem": ["icd9_code BETWEEN '20000' AND '20238'", "icd9_code BETWEEN '20240' AND '20248'",
-            "icd9_code BETWEEN '20250' AND '20302'", "icd9_code BETWEEN '20310' AND '20312'",
-            "icd9_code BETWEEN '20302' AND '20382'", "icd9_code BETWEEN '20400' AND '20522'",
-            "icd9_code BETWEEN '20580' AND '20702'", "icd9_code BETWEEN '20720' AND '20892'",
-            "SUBSTR(icd9_code, 1, 4) = '2386'", "SUBSTR(icd9_code, 1, 4) = '2733'"],
-    "mets": ["SUBSTR(icd9_code, 1, 4) BETWEEN '1960' AND '1991'", "icd9_code BETWEEN '20970' AND '20975'",
-             "icd9_code = '20979'", "icd9_code = '78951'"],
+DISEASE_POINTS = {"aids": 17, "blood_cancer": 10, "metastasis": 9}
+ADMISSION_POINTS = {"ScheduledSurgical": 0, "Medical": 6, "UnscheduledSurgical": 8}
+SAPSII_COMPONENTS = (*SAPSII_CUTS, "comorbidity_score", "admissiontype_score")
+
+# Chronic diseases by inclusive ranges of diagnosis codes; a range of shorter
+# codes covers all codes that begin with them.
+DISEASE_CODES = {
+    "aids": [("042", "044")],
+    "blood_cancer": [("20000", "20238"), ("20240", "20248"), ("20250", "20382"), ("20400", "20522"),
+                     ("20580", "20702"), ("20720", "20892"), ("2386", "2386"), ("2733", "2733")],
+    "metastasis": [("1960", "1991"), ("20970", "20975"), ("20979", "20979"), ("78951", "78951")],
 }
 
 
+def has_disease(name: str) -> Column:
+    """Whether `icd9_code` lies in one of the disease's ranges."""
+    found = [F.substring("icd9_code", 1, len(low) if len(low) < 5 else 10).between(low, high) for low, high in DISEASE_CODES[name]]
+    return reduce(lambda a, b: a | b, found)
+
+
 def _reading_key():
     """A deterministic id for a blood-gas reading, stable under recomputation."""
     return F.sha2(F.concat_ws("|", "icustay_id", F.col("charttime").cast("string"),
@@ -224,51 +208,47 @@ def sapsii(icustays: DataFrame, admissions: DataFrame, patients: DataFrame, char
     vent_min = (pts.join(on_support, "row_id", "left_semi").groupBy("icustay_id")
                 .agg(F.min("pao2fio2").alias("pao2fio2_vent_min")))
     comorb = diagnoses.groupBy("hadm_id").agg(*[
-        F.max(F.when(F.expr(" OR ".join(f"({c})" for c in conds)), 1)).alias(name)
-        for name, conds in SAPSII_DISEASES.items()])
+        F.max(F.when(has_disease(name), points)).alias(name) for name, points in DISEASE_POINTS.items()])
     cls = admission_class(admissions, services).select("hadm_id", "admission_class")
     age = (icustays.select("icustay_id", "subject_id", "intime")
            .join(patients.select("subject_id", "dob"), "subject_id", "left")
            .select("icustay_id", calendar_years("dob", "intime").alias("age")))
     base = (inputs.join(age, "icustay_id", "left").join(vent_min, "icustay_id", "left")
             .join(comorb, "hadm_id", "left").join(cls, "hadm_id", "left"))
-    comps = [case_column(r, d).alias(n) for n, (r, d) in SAPSII_RULES.items()]
-    scored = base.select("icustay_id", "hadm_id", *comps)
-    total = reduce(lambda a, b: a + b, [F.coalesce(F.col(n), F.lit(0)) for n in SAPSII_RULES])
+    return sapsii_from_inputs(base)
+
+
+def sapsii_from_inputs(df: DataFrame) -> DataFrame:
+    """Score rows that already hold the SAPS II inputs."""
+    df = df.withColumn("gcs_valid", F.when(F.col("gcs_min") >= 3, F.col("gcs_min")))
+    diseases = F.coalesce(F.greatest(*DISEASE_POINTS), F.lit(0)).cast("int")
+    admission = F.coalesce(*(F.when(F.col("admission_class") == name, points) for name, points in ADMISSION_POINTS.items()))
+    scored = df.select("icustay_id", "hadm_id", *(worst_points(*cuts).alias(name) for name, cuts in SAPSII_CUTS.items()),
+                       diseases.alias("comorbidity_score"), admission.alias("admissiontype_score"))
+    total = reduce(lambda a, b: a + b, [F.coalesce(F.col(n), F.lit(0)) for n in SAPSII_COMPONENTS])
     scored = scored.withColumn("sapsii", total.cast("int"))
     logit = -7.7631 + 0.0737 * F.col("sapsii") + 0.9971 * F.log(F.col("sapsii") + 1)
     return scored.withColumn("sapsii_prob", 1 / (1 + F.exp(-logit)))
 
 
-# SOFA organ scores: ordered rules, then a default for present data.
-SOFA_RULES = {
-    "respiration": ([("pao2fio2_vent_min < 100", 4), ("pao2fio2_vent_min < 200", 3),
-                     ("pao2fio2_novent_min < 300", 2), ("pao2fio2_novent_min < 400", 1),
-                     ("coalesce(pao2fio2_vent_min, pao2fio2_novent_min) IS NULL", None)], 0),
-    "coagulation": ([("platelet_min < 20", 4), ("platelet_min < 50", 3), ("platelet_min < 100", 2),
-                     ("platelet_min < 150", 1), ("platelet_min IS NULL", None)], 0),
-    "liver": ([("bilirubin_max >= 12.0", 4), ("bilirubin_max >= 6.0", 3), ("bilirubin_max >= 2.0", 2),
-               ("bilirubin_max >= 1.2", 1), ("bilirubin_max IS NULL", None)], 0),
-    "cardiovascular": ([("rate_dopamine > 15 OR rate_epinephrine > 0.1 OR rate_norepinephrine > 0.1", 4),
-                        ("rate_dopamine > 5 OR rate_epinephrine <= 0.1 OR rate_norepinephrine <= 0.1", 3),
-                        ("rate_dopamine > 0 OR rate_dobutamine > 0", 2), ("meanbp_min < 70", 1),
-                        ("coalesce(meanbp_min, rate_dopamine, rate_dobutamine, rate_epinephrine, "
-                         "rate_norepinephrine) IS NULL", None)], 0),
-    "cns": ([("gcs_min >= 13 AND gcs_min <= 14", 1), ("gcs_min >= 10 AND gcs_min <= 12", 2),
-             ("gcs_min >= 6 AND gcs_min <= 9", 3), ("gcs_min < 6", 4), ("gcs_min IS NULL", None)], 0),
-    "renal": ([("creatinine_max >= 5.0", 4), ("urineoutput < 200", 4),
-               ("creatinine_max >= 3.5 AND creatinine_max < 5.0", 3), ("urineoutput < 500", 3),
-               ("creatinine_max >= 2.0 AND creatinine_max < 3.5", 2),
-               ("creatinine_max >= 1.2 AND creatinine_max < 2.0", 1),
-               ("coalesce(urineoutput, creatinine_max) IS NULL", None)], 0),
+# SOFA organ scores by cut points; any dose of (nor)epinephrine gives at least 3.
+PRESSOR = {0.1: 4}
+SOFA_CUTS = {
+    "respiration": [below("pao2fio2_vent_min", {100: 4, 200: 3}), below("pao2fio2_novent_min", {300: 2, 400: 1})],
+    "coagulation": [below("platelet_min", {20: 4, 50: 3, 100: 2, 150: 1})],
+    "liver": [at_least("bilirubin_max", {1.2: 1, 2: 2, 6: 3, 12: 4})],
+    "cardiovascular": [above("rate_dopamine", {0: 2, 5: 3, 15: 4}), above("rate_dobutamine", {0: 2}), below("meanbp_min", {70: 1}),
+                       *(cuts for drug in ("rate_epinephrine", "rate_norepinephrine")
+                         for cuts in (above(drug, PRESSOR), below(drug, {PRESENT: 3})))],
+    "cns": [below("gcs_min", {6: 4, 10: 3, 13: 2, 15: 1})],
+    "renal": [at_least("creatinine_max", {1.2: 1, 2: 2, 3.5: 3, 5: 4}), below("urineoutput", {200: 4, 500: 3})],
 }
 
 
 def sofa_from_inputs(df: DataFrame) -> DataFrame:
     """Score rows that already hold the SOFA inputs."""
-    comps = [case_column(r, d).alias(n) for n, (r, d) in SOFA_RULES.items()]
-    out = df.select("icustay_id", *comps)
-    total = reduce(lambda a, b: a + b, [F.coalesce(F.col(n), F.lit(0)) for n in SOFA_RULES])
+    out = df.select("icustay_id", *(worst_points(*cuts).alias(name) for name, cuts in SOFA_CUTS.items()))
+    total = reduce(lambda a, b: a + b, [F.coalesce(F.col(n), F.lit(0)) for n in SOFA_CUTS])
     return out.withColumn("sofa", total.cast("int"))
 
 

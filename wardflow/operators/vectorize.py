@@ -124,7 +124,7 @@ def lsa(docs: DataFrame, vocab: DataFrame, k: int = 300, id_col: str = "hadm_id"
         vals, vecs = np.linalg.eigh(gram)
         order = np.argsort(vals)[::-1][:k]
         vals, vecs = vals[order], vecs[:, order]
-        keep = vals > (rcond * max(vals[0], 0.0)) ** 2 if len(vals) else vals > 0
+        keep = vals > rcond ** 2 * max(vals[0], 0.0) if len(vals) else vals > 0
         sing = np.sqrt(np.clip(vals[keep], 0, None))
         v = vecs[:, keep]
     else:
@@ -149,7 +149,8 @@ def lda_topics(docs: DataFrame, vocab: DataFrame, k: int = 300, max_iter: int =
     cv = count_vectorizer(vocab, "terms", "tf")
     # Persisted: every optimizer iteration rereads the counts.
     data = cv.transform(doc_terms(docs, id_col, text_col)).select(id_col, "tf").persist()
-    model = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="tf", optimizer="online").fit(data)
+    model = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="tf", optimizer="online",
+                subsamplingRate=1.0).fit(data)
     out = model.transform(data).select(id_col, vector_to_array("topicDistribution").alias("topics"))
     return out, model, cv.vocabulary
 

@@ -166,9 +166,12 @@ def stay_text_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.stratified_split(d, "label", "hadm_id", 0.2, 0.0, SEED).persist()
 
 
+STAY_NUMERIC = ["age", "charlson_index"]
+
+
 def fit_stay_model(rows: DataFrame, mode: str, vocab: DataFrame | None = None):
     train = rows.filter(F.col("split") == "train")
-    tab = models.tabular_stages(CATEGORICAL, NUMERIC, out="table_features")
+    tab = models.tabular_stages(CATEGORICAL, STAY_NUMERIC, out="table_features")
     if mode == "tabular":
         from pyspark.ml import Pipeline
         from pyspark.ml.classification import LogisticRegression
@@ -208,5 +211,5 @@ def permutation_importance(spark: SparkSession, tables_dir: str, repeats: int =
     rows = stay_text_rows(spark, tables_dir)
     m = fit_stay_model(rows, "tabular")
     test = rows.filter(F.col("split") == "test").drop("text").persist()
-    return importance.permutation_importance(m, test, CATEGORICAL + ["age", "charlson_index"], "hadm_id",
+    return importance.permutation_importance(m, test, CATEGORICAL + STAY_NUMERIC, "hadm_id",
                                              repeats=repeats, score_fn=models.with_score)

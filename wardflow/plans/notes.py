@@ -121,8 +121,9 @@ def index_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_intermediate(spark: SparkSession, tables_dir: str, options: dict | None = None,
                        root: str | None = None) -> DataFrame:
-    """The merged discharge text per admission, reused from storage when built before with the same options."""
+    """The merged discharge text per admission, reused from storage when built before from the same tables and options."""
     options = options or {"table": "merged_notes", "separator": "\\n\\n", "category": "Discharge summary"}
+    options = {**options, "tables": tables_dir}
     root = root or work_dir(spark, "staged", fresh=False)
     table, _ = sinks.stage(spark, root, "merged_notes", options,
                            lambda: merged(spark, tables_dir).select("hadm_id", "text"))

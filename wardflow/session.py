@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +38,9 @@ def build_session(app: str = "wardflow", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
+    A session that runs on this machine alone gets a temporary one where none
+    is named.
+
     Jobs that save intermediate or final tables write below it, so lost
     executors never take written data with them.
     """
@@ -45,6 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardflow-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return found
