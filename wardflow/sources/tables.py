@@ -46,6 +46,13 @@ SCHEMAS: dict[str, str] = {
 
 SOURCE_TABLES = tuple(SCHEMAS)
 
+# Tables made for the studies, which the load report doesn't count.
+SCHEMAS |= {
+    "derived_events": "row_id bigint, subject_id bigint, hadm_id bigint, icustay_id bigint, kind string, "
+                      "charttime timestamp_ntz, starttime timestamp_ntz, endtime timestamp_ntz, value double",
+    "word_lists": "line_no int, list_name string, word string, root string",
+}
+
 
 def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
     suffix = {"parquet": ".parquet", "csv": ".csv"}.get(fmt, "")
