@@ -134,21 +134,28 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     assert len(kept) == 67
 
 
-def test_nearest_examples_equal_brute_force():
+def test_terms_are_words_and_starts_of_longer_words():
+    texts = ["Motorways, motorway MOTOR moto", None, "", "é_1 motor"]
+    row, term, count = toxicity.terms_of(texts)
+    # motorways, motorway, motor and moto; the starts moto* of three words and motor* of two.
+    assert sorted(count[row == 0].tolist()) == [1, 1, 1, 1, 2, 3]
+    assert np.bincount(row, minlength=4).tolist() == [6, 0, 0, 3]
+    assert len(set(term[row == 0]) & set(term[row == 3])) == 2
+
+
+def test_nearest_examples_equal_brute_force(monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 9)
     rng = np.random.default_rng(2)
-    terms = {f"t{i}": i for i in range(40)}
-    idf = rng.uniform(1, 3, 40)
+    terms = np.unique(toxicity.terms_of([f"t{i}" for i in range(40)])[1])
+    importance = rng.uniform(1, 3, 40)
     texts = [" ".join(f"t{i}" for i in rng.integers(0, 40, rng.integers(1, 8))) for _ in range(700)]
-    vectors = [toxicity.unit_vector(toxicity.terms_of(text), terms, idf) for text in texts]
-    import pandas as pd
-    entries = pd.DataFrame([(n, n, n % 2, t, w) for n, v in enumerate(vectors) for t, w in zip(*v)], columns=toxicity.ENTRIES)
-    index = toxicity.NearestExamples(terms, idf, 0.1, entries)
+    row, term, count = toxicity.known_terms(texts, terms)
+    index = toxicity.NearestExamples(terms, importance, 0.1, np.arange(700), np.arange(700) % 2, toxicity.packed(row, term, count, 700))
     dense = np.zeros((700, 40))
-    for n, (term, weight) in enumerate(vectors):
-        dense[n, term] = weight
-    for n in range(0, 700, 50):
-        _, cosines = index.nearest(*vectors[n])
-        assert np.allclose(cosines, np.sort(dense @ dense[n])[::-1][:toxicity.NEIGHBOURS])
+    dense[row, term] = toxicity.unit_weights(row, term, count, importance)
+    assert np.allclose((dense ** 2).sum(axis=1), 1)
+    for n, (_, cosines) in enumerate(index.nearest(texts)):
+        assert np.allclose(cosines, np.sort(dense @ dense[n])[::-1][:toxicity.NEIGHBOURS], atol=1e-6)
 
 
 def test_toxicity_learns_from_labels(spark):
@@ -159,3 +166,13 @@ def test_toxicity_learns_from_labels(spark):
     found = {row["doc_id"]: row["score"] for row in toxicity.score_toxicity(docs, labels).collect()}
     assert all((found[i] >= 0.5) == (i % 3 == 0) for i in range(160, 240))
     assert 0 <= found[500] < 0.5
+
+
+def test_clean_examples_are_neighbours_of_clean_texts(spark):
+    # "gruk" is a made-up insult.
+    rows = [(i, _prose(i, 40) + (" gruk" if i % 3 == 0 else ""), "x", "en") for i in range(200)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(160)], "doc_id long, toxic int")
+    found = {row["doc_id"]: row["nearest"] for row in toxicity.score_toxicity(docs, labels).collect()}
+    for i in range(200):
+        assert len(found[i]) == toxicity.NEIGHBOURS and all((n % 3 == 0) == (i % 3 == 0) for n in found[i])

@@ -1,13 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
 Up to `MAX_EXAMPLES` labelled documents are the examples. Their terms are words
-and the first letters of longer words, so an inflected form still matches. The
-vocabulary is the terms that toxic examples hold most clearly more often than
-clean ones. Every document is compared with all examples by exact TF-IDF
-cosine over that vocabulary. Examples lie in blocks of similar ones, and an
-inverted index holds each term's largest weight in each block. A search visits
-blocks by falling upper bound and stops when no block left can beat the
-neighbours found.
+and the first letters of longer words, so an inflected form still matches. Every
+document is compared with all examples by exact cosine over all terms that any
+example holds. A term weighs by TF-IDF, times the number of standard deviations
+by which toxic examples hold it more often than clean ones where that is over 1:
+a few insults among hundreds of other words would not count otherwise.
+
+Terms are 64-bit hashes, and examples travel packed. The most common terms are
+compared by a matrix product, the others by their lists of examples.
 
 The score is the neighbours' labels weighted by squared cosine, drawn towards
 the base rate: a document that resembles no example gets the base rate.
@@ -15,106 +16,155 @@ the base rate: a document that resembles no example gets the base rate.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from wardflow.llm.components import saved
+
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 5_000
-MIN_DEVIATIONS = 4.0
 NEIGHBOURS = 15
-BLOCK = 128
 PRIOR_WEIGHT = 1.0
 STARTS = (4, 5)
-ENTRIES = ["example", "doc_id", "toxic", "term", "weight"]
+#: Terms in the matrix product, and texts compared at once.
+COMMON = 1024
+TEXTS = 64
 
-_WORD = re.compile(r"\w+")
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def terms_of(text: str | None) -> Counter:
-    """How often each word and each start of a longer word occurs."""
-    words = Counter(_WORD.findall((text or "").lower()))
-    found = Counter(words)
-    for word, n in words.items():
-        for letters in STARTS:
-            if len(word) > letters:
-                found[word[:letters] + "*"] += n
-    return found
+@cache
+def _word_chars() -> np.ndarray:
+    return np.array([chr(i).isalnum() or i == ord("_") for i in range(0x110000)])
 
 
-def unit_vector(found: Counter, terms: dict[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the known terms, ascending, and TF-IDF weights of unit length."""
-    known = sorted((terms[term], n) for term, n in found.items() if term in terms)
-    term = np.array([t for t, _ in known], np.int64)
-    weight = (1 + np.log([n for _, n in known])) * idf[term] if known else np.empty(0)
-    return term, weight / (np.sqrt((weight ** 2).sum()) or 1)
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(count, base, np.uint64)))
 
 
-class NearestExamples:
-    """Exact top neighbours by cosine over a block-max inverted index.
+def terms_of(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the text, hash and count of each word and each start of a longer word, by text.
 
-    `entries` has a row for each term of each example: example, doc_id, toxic,
-    term, weight.
+    A word's hash is a polynomial of its letters, a difference of running sums.
     """
+    texts = [(text or "").lower() for text in texts]
+    chars = np.frombuffer("\n".join(texts).encode("utf-32-le", "replace"), "<u4")
+    edges = np.flatnonzero(np.diff(_word_chars()[chars], prepend=False, append=False))
+    start, end = edges[::2], edges[1::2]
+    letters = (chars.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+    letters ^= letters >> np.uint64(31)
+    sums = np.append(np.uint64(0), np.cumsum(letters * _powers(_BASE, len(chars))[:-1]))
+    shift = _powers(_INVERSE, len(chars))
+    row = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), start, "right")
+    rows, hashes = [row], [(sums[end] - sums[start]) * shift[start]]
+    for length in STARTS:
+        longer = end - start > length
+        first = start[longer]
+        rows.append(row[longer])
+        hashes.append((sums[first + length] - sums[first]) * shift[first] + np.uint64(length))
+    row, term = np.concatenate(rows), np.concatenate(hashes)
+    _, own, count = np.unique(term ^ row.astype(np.uint64) * np.uint64(0x94D049BB133111EB), return_index=True, return_counts=True)
+    by_text = np.argsort(row[own], kind="stable")
+    return row[own][by_text], term[own][by_text].view(np.int64), count[by_text]
+
+
+def known_terms(texts: Sequence[str | None], terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the text, number of the term and count, in this order, for terms whose hashes are in `terms`, ascending."""
+    row, term, count = terms_of(texts)
+    at = np.searchsorted(terms, term)
+    known = (at < len(terms)) & (np.append(terms, 0)[at] == term)
+    row, at, count = row[known], at[known], count[known]
+    order = np.lexsort((at, row))
+    return row[order], at[order], count[order]
+
+
+def unit_weights(row: np.ndarray, term: np.ndarray, count: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    """Weights of terms by count and importance; those of each text have unit length."""
+    weight = (1 + np.log(count)) * importance[term]
+    return weight / np.sqrt(np.bincount(row, weight ** 2))[row]
+
+
+def packed(row: np.ndarray, term: np.ndarray, count: np.ndarray, texts: int) -> list[bytes]:
+    """For each text, its terms as steps from one to the next and their counts, compressed."""
+    cuts = np.searchsorted(row, np.arange(texts + 1))
+    return [zlib.compress(np.append(np.diff(term[a:b], prepend=0), count[a:b]).astype("<i4").tobytes(), 1) for a, b in zip(cuts, cuts[1:])]
 
-    def __init__(self, terms: dict[str, int], idf: np.ndarray, base_rate: float, entries: pd.DataFrame):
-        self.terms, self.idf, self.base_rate = terms, idf, base_rate
-        # Examples with the same strongest term lie side by side.
-        entries = entries.drop_duplicates(["example", "term"]).sort_values(["example", "weight", "term"], ascending=[True, False, True])
-        entries = entries.assign(strongest=entries.groupby("example")["term"].transform("first"))
-        entries = entries.sort_values(["strongest", "example", "term"])
-        own = entries.drop_duplicates("example")
-        self.ids, self.toxic = own["doc_id"].to_numpy(np.int64), own["toxic"].to_numpy(float)
-        self.row = pd.factorize(entries["example"])[0]
-        self.term, self.weight = entries["term"].to_numpy(np.int64), entries["weight"].to_numpy(float)
-        self.blocks = -(-len(own) // BLOCK)
-        self.starts = np.searchsorted(self.row, np.arange(self.blocks + 1) * BLOCK)
-        most = pd.Series(self.weight).groupby([self.term, self.row // BLOCK]).max()
-        self.most = most.to_numpy()
-        self.most_block = most.index.get_level_values(1).to_numpy().astype(np.int64)
-        self.most_start = np.searchsorted(most.index.get_level_values(0).to_numpy(), np.arange(len(terms) + 1))
-
-    def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples, best first, without those of cosine zero."""
-        bound = np.zeros(self.blocks)
-        for t, w in zip(term, weight):
-            part = slice(self.most_start[t], self.most_start[t + 1])
-            bound[self.most_block[part]] += w * self.most[part]
-        query = np.zeros(len(self.terms))
-        query[term] = weight
-        rows, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(rows) == NEIGHBOURS and bound[block] <= cosines[-1]:
-                break
-            part = slice(self.starts[block], self.starts[block + 1])
-            first = block * BLOCK
-            found = np.bincount(self.row[part] - first, self.weight[part] * query[self.term[part]])
-            rows = np.concatenate([rows, np.flatnonzero(found) + first])
-            cosines = np.concatenate([cosines, found[found != 0]])
-            best = np.argsort(-cosines, kind="stable")[:NEIGHBOURS]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """The score of a text and the ids of its nearest examples."""
-        rows, cosines = self.nearest(*unit_vector(terms_of(text), self.terms, self.idf))
-        votes = cosines ** 2
-        score = (votes @ self.toxic[rows] + PRIOR_WEIGHT * self.base_rate) / (votes.sum() + PRIOR_WEIGHT)
-        return float(score), self.ids[rows].tolist()
+
+class NearestExamples:
+    """Exact top neighbours by cosine among `vectors`, the examples' packed terms."""
+
+    def __init__(self, terms: np.ndarray, importance: np.ndarray, base_rate: float, ids: np.ndarray, toxic: np.ndarray,
+                 vectors: list[bytes]):
+        self.terms, self.importance, self.base_rate = terms, importance, base_rate
+        self.ids, self.toxic, self.vectors = ids, toxic, vectors
+
+    @cached_property
+    def _lists(self) -> tuple[np.ndarray, ...]:
+        """The matrix of common terms, each term's row there or -1, and the other terms' lists: starts, examples, weights."""
+        parts = [np.frombuffer(zlib.decompress(vector), "<i4").reshape(2, -1) for vector in self.vectors]
+        example = np.repeat(np.arange(len(parts), dtype=np.int32), [part.shape[1] for part in parts])
+        term = np.concatenate([np.cumsum(part[0], dtype=np.int32) for part in parts] or [np.empty(0, np.int32)])
+        count = np.concatenate([part[1] for part in parts] or [np.empty(0, np.int32)])
+        weight = unit_weights(example, term, count, self.importance).astype(np.float32)
+        held = np.bincount(term, minlength=len(self.terms))
+        common = np.argsort(-held, kind="stable")[:COMMON]
+        place = np.full(len(self.terms), -1, np.int32)
+        place[common] = np.arange(len(common))
+        matrix = np.zeros((len(common), len(self.ids)), np.float32)
+        at = place[term]
+        matrix[at[at >= 0], example[at >= 0]] = weight[at >= 0]
+        rest = np.flatnonzero(at < 0)
+        rest = rest[np.argsort(term[rest], kind="stable")]
+        held[common] = 0
+        return matrix, place, np.append(0, np.cumsum(held)), example[rest], weight[rest]
+
+    def nearest(self, texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, rows and cosines of the nearest examples, best first, without those of cosine zero."""
+        matrix, place, starts, example, weights = self._lists
+        for first in range(0, len(texts), TEXTS):
+            some = texts[first:first + TEXTS]
+            row, term, count = known_terms(some, self.terms)
+            weight = unit_weights(row, term, count, self.importance)
+            at = place[term]
+            common = np.zeros((len(some), len(matrix)), np.float32)
+            common[row[at >= 0], at[at >= 0]] = weight[at >= 0]
+            cosines = common @ matrix
+            row, term, weight = row[at < 0], term[at < 0], weight[at < 0]
+            bounds = np.searchsorted(row, np.arange(len(some) + 1))
+            for i, cosine in enumerate(cosines):
+                own = slice(bounds[i], bounds[i + 1])
+                begin, count = starts[term[own]], starts[term[own] + 1] - starts[term[own]]
+                entry = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+                cosine = cosine + np.bincount(example[entry], weights[entry] * np.repeat(weight[own], count), len(cosine))
+                best = np.argpartition(-cosine, NEIGHBOURS)[:NEIGHBOURS] if len(cosine) > NEIGHBOURS else np.arange(len(cosine))
+                best = best[np.lexsort((best, -cosine[best]))]
+                best = best[cosine[best] > 0]
+                yield best, cosine[best]
+
+    def scores(self, texts: Sequence[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text, its score and the ids of its nearest examples."""
+        for rows, cosines in self.nearest(texts):
+            votes = cosines ** 2
+            score = (votes @ self.toxic[rows] + PRIOR_WEIGHT * self.base_rate) / (votes.sum() + PRIOR_WEIGHT)
+            yield float(score), self.ids[rows].tolist()
 
 
 def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents with each term, by label; the empty term counts all documents."""
+    """Documents with each term, by label."""
     for batch in batches:
-        counts = {0: Counter(), 1: Counter()}
-        for text, toxic in zip(batch["text"], batch["toxic"]):
-            counts[toxic].update(["", *terms_of(text)])
-        found = pd.DataFrame({"toxic": counts[1], "clean": counts[0]}).fillna(0).astype("int64")
-        yield found.rename_axis("term").reset_index()
+        toxic = batch["toxic"].to_numpy()
+        found = [(term, toxic[first + row]) for first in range(0, len(batch), TEXTS)
+                 for row, term, _ in [terms_of(batch["text"].iloc[first:first + TEXTS])]]
+        if found:
+            term, at = np.unique(np.concatenate([term for term, _ in found]), return_inverse=True)
+            labels = np.concatenate([label for _, label in found])
+            counts = np.bincount(at, labels, len(term)).astype(np.int64)
+            yield pd.DataFrame({"term": term, "toxic": counts, "clean": np.bincount(at, minlength=len(term)) - counts})
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> NearestExamples:
@@ -127,33 +177,36 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     once = (docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(F.broadcast(picked), "doc_id")
             .groupBy("text_hash").agg(F.min_by("toxic", "doc_id").alias("toxic"), F.min("doc_id").alias("doc_id")))
-    examples = docs.join(F.broadcast(once.select("doc_id", "toxic")), "doc_id").select(
-        F.xxhash64("doc_id", "text").alias("example"), "doc_id", "toxic", "text")
-    counts = (examples.mapInPandas(_term_counts, "term string, toxic long, clean long")
-              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    total = counts.where("term = ''").first()
-    toxic, clean = (total["toxic"], total["clean"]) if total else (0, 0)
+    examples = saved(docs.join(F.broadcast(once.select("doc_id", "toxic")), "doc_id")
+                     .withColumn("example", F.xxhash64("doc_id", "text")).dropDuplicates(["example"])
+                     .sortWithinPartitions("example").select("doc_id", "toxic", "text"))
+    toxic, clean = (n or 0 for n in examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
+    none = np.empty(0, np.int64)
     if not toxic or not clean:
-        return NearestExamples({}, np.empty(0), float(toxic > 0), pd.DataFrame(columns=ENTRIES))
-    share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    gap = F.col("toxic") / toxic - F.col("clean") / clean
-    deviations = gap / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
-    chosen = (counts.where("term != ''").where(share < 1).withColumn("deviations", deviations)
-              .where(F.col("deviations") >= MIN_DEVIATIONS).orderBy(F.desc("deviations"), "term").limit(MAX_TERMS).toArrow().to_pandas())
-    terms = {term: i for i, term in enumerate(chosen["term"])}
-    idf = np.log((1 + toxic + clean) / (1 + (chosen["toxic"] + chosen["clean"]).to_numpy(float))) + 1
+        return NearestExamples(none, none, float(toxic > 0), none, none, [])
+    counts = (examples.mapInPandas(_term_counts, "term long, toxic long, clean long")
+              .groupBy("term").agg(F.sum("toxic").cast("int").alias("toxic"), F.sum("clean").cast("int").alias("clean"))
+              .toArrow().to_pandas().sort_values("term"))
+    held = (counts["toxic"] + counts["clean"]).to_numpy(float)
+    share = held / (toxic + clean)
+    gap = (counts["toxic"] / toxic - counts["clean"] / clean).to_numpy()
+    spread = np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    deviations = np.divide(gap, spread, out=np.zeros(len(gap)), where=spread > 0)
+    importance = (np.log((1 + toxic + clean) / (1 + held)) + 1) * np.maximum(1, deviations)
+    terms = counts["term"].to_numpy(np.int64)
+    known = docs.sparkSession.sparkContext.broadcast(terms)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if batch.empty:
-                continue
-            found = [unit_vector(terms_of(text), terms, idf) for text in batch.pop("text")]
-            each = batch.loc[batch.index.repeat([len(term) for term, _ in found])]
-            yield each.assign(term=np.concatenate([term for term, _ in found]), weight=np.concatenate([w for _, w in found]))
+            texts, found = batch.pop("text"), []
+            for first in range(0, len(batch), TEXTS):
+                some = texts.iloc[first:first + TEXTS]
+                found += packed(*known_terms(some, known.value), len(some))
+            yield batch.assign(vector=found)
 
-    entries = examples.mapInPandas(
-        vectors, "example long, doc_id long, toxic int, term int, weight float").toArrow().to_pandas()
-    return NearestExamples(terms, idf, toxic / (toxic + clean), entries)
+    rows = examples.mapInPandas(vectors, "doc_id long, toxic int, vector binary").toArrow()
+    return NearestExamples(terms, importance, toxic / (toxic + clean), rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float),
+                           rows["vector"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -168,7 +221,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [index.value.score(text) for text in batch["text"]]
+            found = list(index.value.scores(batch["text"].tolist()))
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": [s for s, _ in found],
                                 "nearest": [ids for _, ids in found]})
 
