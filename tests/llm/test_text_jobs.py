@@ -71,6 +71,14 @@ def test_main_text_without_an_article_element():
     assert pages.main_text(html) == "Hello there, this is a text.\n\nYes.\n\nIt goes on for a while."
 
 
+@pytest.mark.parametrize("sizes", [(6, 4), (5, 5), (4, 6), (3, 3, 3)])
+def test_main_text_of_an_article_split_over_sections(sizes):
+    parts = [[f"Part {i} has a paragraph of some length, number {n}." for n in range(size)] for i, size in enumerate(sizes)]
+    sections = "".join("<section>" + "".join(f"<p>{text}</p>" for text in part) + "</section>" for part in parts)
+    html = f"<body><nav><a>Home</a></nav><div>{sections}</div><div class=sidebar><p>Something else that is quite long as well.</p></div></body>"
+    assert pages.main_text(html) == "\n\n".join(text for part in parts for text in part)
+
+
 def test_page_rows_with_nulls(spark):
     table = spark.createDataFrame([(1, "u", None, "a"), (None, None, "", "b"), (3, "v", "just text", "c")],
                                   "page_id long, url string, html string, text string")

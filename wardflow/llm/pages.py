@@ -6,8 +6,9 @@ elements that never hold an article's text (menus, headers, footers, sidebars,
 notices, adverts, forms, comments) are marked on the way. The text-to-tag
 ratios of the lines are smoothed with a Gaussian, and two-means clustering of
 the smoothed ratios sets the threshold that parts content regions from the
-rest. The smallest container with at least half of the dense text, or the
-article around it, is the main content, so its short paragraphs stay.
+rest. The article around most of the dense text is the main content, so its
+short paragraphs stay. Without an article element it is the smallest container
+with nearly all of the dense text, as an article may be split over several.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 SIGMA = 1.0
+NEARLY_ALL = 0.9
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SILENT = frozenset("script style template noscript head title svg math iframe object canvas audio video select "
@@ -133,7 +135,7 @@ def _main_container(around: list[tuple[int, bool]], own: np.ndarray) -> np.ndarr
     outer = main
     while outer and not around[outer][1]:
         outer = around[outer][0]
-    main = outer or main
+    main = outer or int(np.flatnonzero(held >= NEARLY_ALL * held[0])[-1])
     inside = np.zeros(len(around), bool)
     for i, (parent, _) in enumerate(around):
         inside[i] = i == main or inside[parent]
