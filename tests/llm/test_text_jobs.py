@@ -23,13 +23,13 @@ def _prose(seed: int, words: int) -> str:
 def vocabulary():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return os.path.join(folder, "byte_bpe_50k.tiktoken"), tokenizer
 
 
 def test_pieces_rebuild_every_document(spark, vocabulary):
     ranks, tokenizer = vocabulary
-    texts = ["", None, "one", "  two\n\n lines\t's", "é 日本 😀", _prose(1, 9000), _prose(2, 700), _prose(2, 700)]
+    texts = ["", None, "one", "  two\n\n lines\t's", "é 日本 😀", _prose(1, 9000), _prose(2, 700), _prose(2, 700),
+             "one<|endoftext|> two <|endoftext|"]
     docs = spark.createDataFrame([(i, t, "x", "en") for i, t in enumerate(texts)], DOCS)
     found = packing.pack_documents(docs, ranks, round_windows=3).toPandas()
     for doc_id, pieces in found.groupby("doc_id"):

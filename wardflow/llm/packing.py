@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,11 +38,15 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-def byte_level_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file: a base64 token and its id on each line."""
+def byte_level_encoding(ranks: bytes, added: dict[str, int]) -> tiktoken.Encoding:
+    """The tokenizer of a rank file: a base64 token and its id on each line.
+
+    `added` maps texts that are one token wherever they occur to their ids.
+    """
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, special_tokens=added,
+                             mergeable_ranks={token: int(rank) for text, rank in pairs
+                                              if (token := base64.b64decode(text)).decode("utf-8", "replace") not in added})
 
 
 def deal(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -101,18 +107,19 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
     """One row per piece: its ids (little-endian uint32) and its place in a window.
 
     `ranks_path` names the vocabulary's rank file and must be readable by the
-    session; its bytes go to the tasks. Null texts count as empty, and an empty
+    session; its bytes go to the tasks. The tokenizer's JSON file of the same
+    name beside it lists the added tokens, such as '<|endoftext|>'. Null texts count as empty, and an empty
     text is its end marker alone. Repeated rows are packed as often as they
     occur. An empty table gives no rows. Other columns are ignored.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(_read_bytes(ranks_path))
+    ranks = docs.sparkSession.sparkContext.broadcast((_read_bytes(ranks_path), _added_tokens(ranks_path)))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_level_encoding(ranks.value)
+        encoding = byte_level_encoding(*ranks.value)
         sequence, waiting, tokens = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                ids = encoding.encode_to_numpy(text or "", allowed_special="all")
                 ids = np.append(ids, END_ID).astype("<u4")
                 tokens += len(ids)
                 waiting.append((None if pd.isna(doc_id) else int(doc_id), ids))
@@ -130,3 +137,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
 def _read_bytes(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
+
+
+def _added_tokens(ranks_path: str) -> dict[str, int]:
+    tokenizer = json.loads(_read_bytes(os.path.splitext(ranks_path)[0] + ".json"))
+    return {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
