@@ -13,6 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wardflow.llm.components import saved
@@ -25,7 +28,6 @@ TOLERANCE = 0.01
 MAX_ROUNDS = 20
 ROUNDS_AT_ONCE = 4
 TOPICS = 8
-TOPIC_SAMPLE = 4_000
 PROFILE = 128
 SEED = 6
 
@@ -39,46 +41,28 @@ def profile(text: str | None) -> tuple[int, np.ndarray]:
     return len(words), np.sqrt(np.bincount(slots, minlength=PROFILE) / len(words))
 
 
-def topic_centres(profiles: np.ndarray, topics: int = TOPICS, rounds: int = 25) -> np.ndarray:
-    """Centres of profile clusters by k-means; the starts are evenly spaced rows."""
-    if not len(profiles):
-        return np.zeros((1, PROFILE))
-    centres = profiles[::max(1, len(profiles) // topics)][:topics]
-    for _ in range(rounds):
-        nearest = ((profiles[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-        centres = np.stack([profiles[nearest == i].mean(axis=0) if (nearest == i).any() else c for i, c in enumerate(centres)])
-    return centres
-
-
-def assign_topics(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> DataFrame:
+def assign_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     """(doc_id, text_hash, source, lang, topic, tokens) for every row.
 
-    Topics are clusters of word use, apart from what a language's documents
-    have in common. Centres come from the profiles of at most `sample`
-    documents, picked by a hash; every document is assigned from its whole text.
+    Topics are k-means clusters of word use, apart from what a language's
+    documents have in common. Means and centres come from all documents.
     """
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"lang": batch["lang"], "profile": [profile(text)[1] for text in batch["text"]]})
-
-    picked = (docs.select(F.xxhash64("doc_id", "text").alias("text_hash")).distinct().orderBy("text_hash").limit(sample))
-    found = (docs.join(F.broadcast(picked), F.xxhash64("doc_id", "text") == F.col("text_hash"), "left_semi").select("lang", "text")
-             .mapInPandas(profiles, "lang string, profile array<double>").toArrow().to_pandas())
-    found["lang"] = found["lang"].fillna("")
-    seen = np.stack(found["profile"]) if len(found) else np.zeros((0, PROFILE))
-    common = {lang: seen[rows].mean(axis=0) for lang, rows in found.groupby("lang").indices.items()}
-    centres = topic_centres(seen - np.stack([common[lang] for lang in found["lang"]]) if len(found) else seen, topics)
-
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             known = [profile(text) for text in batch.pop("text")]
-            apart = np.stack([p - common.get(lang or "", 0) for (_, p), lang in zip(known, batch["lang"])])
-            nearest = (centres ** 2).sum(axis=1) - 2 * apart @ centres.T
             batch["doc_id"] = batch["doc_id"].astype("Int64")
-            yield batch.assign(topic=nearest.argmin(axis=1), tokens=[n for n, _ in known])
-
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", "lang", "text")
-            .mapInPandas(assign, "doc_id long, text_hash long, source string, lang string, topic int, tokens long"))
+            yield batch.assign(tokens=[n for n, _ in known], profile=[p for _, p in known])
+
+    known = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", "lang", "text")
+                  .mapInPandas(profiles, "doc_id long, text_hash long, source string, lang string, tokens long, profile array<float>"))
+    columns = ["doc_id", "text_hash", "source", "lang", "topic", "tokens"]
+    if known.isEmpty():
+        return known.withColumn("topic", F.lit(0)).select(*columns)
+    common = known.groupBy(F.col("lang").alias("of_lang")).agg(vector_to_array(Summarizer.mean(array_to_vector("profile"))).alias("common"))
+    apart = (known.join(F.broadcast(common), F.col("lang").eqNullSafe(F.col("of_lang")))
+             .withColumn("apart", array_to_vector(F.zip_with("profile", "common", lambda own, mean: own - mean))))
+    model = KMeans(k=topics, seed=SEED, featuresCol="apart", predictionCol="topic").fit(apart.select("apart"))
+    return model.transform(apart).select(*columns)
 
 
 def tempered_shares(cells: DataFrame, column: str, power: float) -> DataFrame:
