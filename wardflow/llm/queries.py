@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wardflow.llm import (fingerprints, line_dedup, mixing, packing, pages, private_data, quality, simhash, toxicity,
-                           vector_dedup)
+from wardflow.llm import (fingerprints, line_dedup, mixing, packing, pages, phrases, prefix_tree, private_data, quality,
+                          sharding, simhash, toxicity, vector_dedup)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,30 @@ def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, private_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words keep company more than chance explains."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's shard and place in it; shards have equal row counts and equal mixtures."""
+    found = sharding.shard_by_mixture(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def conversation_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree of shared openings, after conversations are branched off one another.
+
+    Every hundredth conversation lends its first turns, none to five by a hash
+    of the id, to those that follow it; they replace as many of their own.
+    """
+    own = prefix_tree.mark_turns(_table(spark, tables_dir, "conversations"))
+    trunk = own.where("pmod(conv_id, 100) = 0").select(F.col("conv_id").alias("trunk"), F.slice("turns", 1, 5).alias("opening"))
+    lent = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
+    rest = F.slice("turns", (lent + 1).cast("int"), F.greatest(F.size("turns") - lent, F.lit(0)).cast("int"))
+    opening = F.coalesce(F.slice("opening", F.lit(1), lent.cast("int")), F.slice("turns", 1, 0))
+    branched = own.join(trunk, F.expr("conv_id - pmod(conv_id, 100)") == F.col("trunk"), "left")
+    return prefix_tree.prefix_tree(branched.select("conv_id", F.concat(opening, rest).alias("turns")))
