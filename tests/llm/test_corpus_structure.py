@@ -58,10 +58,14 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, top):
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
 
 
-def test_entries_give_their_phrases_back():
-    rng = np.random.default_rng(1)
-    first, rest = rng.integers(0, 2**32, 5000, np.uint32), rng.integers(0, 2**64, 5000, np.uint64)
-    back = phrases.from_entry(*phrases.to_entry(first, rest))
+@pytest.mark.parametrize("bits", [1, 9, 20, 32])
+def test_entries_give_their_phrases_back(bits):
+    rng = np.random.default_rng(bits)
+    first, rest = rng.integers(0, 2**bits, 5000, np.uint64), rng.integers(0, 2**(2 * bits), 5000, np.uint64)
+    quotient, remainder = phrases.to_entry(first, rest, bits)
+    assert int(quotient.max()) < 2**bits and int(remainder.max()) < 2**(2 * bits)
+    assert (phrases._unpacked(phrases._packed(remainder, 2 * bits).tobytes(), 2 * bits) == remainder).all()
+    back = phrases.from_entry(quotient, remainder, bits)
     assert (back[0] == first).all() and (back[1] == rest).all()
 
 

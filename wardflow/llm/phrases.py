@@ -1,11 +1,12 @@
 """Phrases of two and three words whose words belong together.
 
 All phrases are counted without loss in counting quotient filters. Words become
-32-bit ids, so a phrase is a key of 96 bits. An invertible permutation spreads
-the keys evenly; its first 32 bits are the quotient, the other 64 the full
-remainder. A filter is sorted by both: it stores each quotient once with the
-length of its run, then the remainders and their counters. Since nothing is
-cut off, equal entries are equal phrases.
+ids of b bits, just enough for all words that can be part of a result, so a
+phrase is a key of 3 b bits. An invertible permutation spreads the keys evenly;
+its first b bits are the quotient, the other 2 b the full remainder. A filter is
+sorted by both: it stores each quotient once with the length of its run, then
+the remainders in whole bytes and their counters. Since nothing is cut off,
+equal entries are equal phrases.
 
 Each task builds the filters of the text it reads. Filters of all tasks are cut
 at the same quotients and merged part by part, so a very common phrase arrives
@@ -32,9 +33,9 @@ CONTAINED_PERCENT = 50
 TOP = 2000
 NO_LANGUAGE = "und"
 
-PART_WORDS = 1_000_000
+PART_WORDS = 2_000_000
 SLICE = 1_000_000
-ID_BUCKETS = 4096
+ID_BUCKETS = 256
 SPREAD = 64
 
 BREAK = b"."
@@ -50,16 +51,28 @@ def _spread(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(32)
 
 
-def to_entry(first: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Quotient (32 bits) and remainder (64 bits) of phrases: the first word's id and the other two's."""
-    quotient = first ^ (_spread(rest) >> np.uint64(32)).astype(np.uint32)
-    return quotient, rest ^ _spread(quotient.astype(np.uint64))
+def to_entry(first: np.ndarray, rest: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quotient and remainder of phrases: the first word's id, and the ids of the other two side by side."""
+    quotient = first ^ _spread(rest) >> np.uint64(64 - bits)
+    return quotient, rest ^ _spread(quotient) >> np.uint64(64 - 2 * bits)
 
 
-def from_entry(quotient: np.ndarray, remainder: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def from_entry(quotient: np.ndarray, remainder: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The phrases of entries; undoes `to_entry`."""
-    rest = remainder ^ _spread(quotient.astype(np.uint64))
-    return quotient ^ (_spread(rest) >> np.uint64(32)).astype(np.uint32), rest
+    rest = remainder ^ _spread(quotient) >> np.uint64(64 - 2 * bits)
+    return quotient ^ _spread(rest) >> np.uint64(64 - bits), rest
+
+
+def _packed(values: np.ndarray, bits: int) -> np.ndarray:
+    """Values of `bits` bits in as few whole bytes, a row each."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)])
+
+
+def _unpacked(data: bytes, bits: int) -> np.ndarray:
+    width = -(-bits // 8)
+    values = np.zeros((len(data) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return values.view("<u8").ravel()
 
 
 def build_filter(quotient: np.ndarray, remainder: np.ndarray, counter: np.ndarray
@@ -113,7 +126,7 @@ def _encoded(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(encode, "shard long, lang string, ids binary, words array<string>, counts array<long>")
 
 
-def _filters(shards: DataFrame, word_ids: DataFrame, parts_bits: int) -> DataFrame:
+def _filters(shards: DataFrame, word_ids: DataFrame, bits: int, parts_bits: int) -> DataFrame:
     """The filters of all shards, cut at the same quotients into 2 ** `parts_bits` parts."""
     def count(shard: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or words.empty:
@@ -128,12 +141,12 @@ def _filters(shards: DataFrame, word_ids: DataFrame, parts_bits: int) -> DataFra
         whole = (ids[:-2] > 0) & (ids[1:-1] > 0) & (ids[2:] > 0)
         three = ((ids[:-2] * width + ids[1:-1]) * width + ids[2:])[whole]
         keys, counts = np.unique(np.concatenate([two, three]), return_counts=True)
-        first, rest = names[keys // width // width], names[keys // width % width] << np.uint64(32) | names[keys % width]
-        quotients, runs, remainders, counters = build_filter(*to_entry(first.astype(np.uint32), rest), counts.astype(np.uint32))
-        part = quotients >> np.uint32(32 - parts_bits) if parts_bits else np.zeros(len(quotients), np.uint32)
-        own, start = np.unique(part, return_index=True)
-        starts, entry = np.append(start, len(part)), np.concatenate([[0], np.cumsum(runs, dtype=np.int64)])
-        rows = [(p, quotients[a:b].tobytes(), runs[a:b].tobytes(), remainders[entry[a]:entry[b]].tobytes(),
+        first, rest = names[keys // width // width], names[keys // width % width] << np.uint64(bits) | names[keys % width]
+        quotients, runs, remainders, counters = build_filter(*to_entry(first, rest, bits), counts.astype(np.uint32))
+        remainders = _packed(remainders, 2 * bits)
+        own, start = np.unique(quotients >> np.uint64(bits - parts_bits), return_index=True)
+        starts, entry = np.append(start, len(quotients)), np.concatenate([[0], np.cumsum(runs, dtype=np.int64)])
+        rows = [(p, quotients[a:b].astype(np.uint32).tobytes(), runs[a:b].tobytes(), remainders[entry[a]:entry[b]].tobytes(),
                  counters[entry[a]:entry[b]].tobytes()) for p, a, b in zip(own.tolist(), starts, starts[1:])]
         return pd.DataFrame(rows, columns=["part", "quotients", "runs", "remainders", "counters"])
 
@@ -141,7 +154,7 @@ def _filters(shards: DataFrame, word_ids: DataFrame, parts_bits: int) -> DataFra
             .applyInPandas(count, FILTER))
 
 
-def _merged(filters: DataFrame, min_count: int) -> DataFrame:
+def _merged(filters: DataFrame, bits: int, min_count: int) -> DataFrame:
     """(first, second, third, count): phrases of merged filters that occur `min_count` times or more.
 
     `third` is 0 for phrases of two words.
@@ -150,13 +163,13 @@ def _merged(filters: DataFrame, min_count: int) -> DataFrame:
         def column(name: str, kind: type) -> np.ndarray:
             return np.frombuffer(b"".join(part[name]), kind)
 
-        quotient = np.repeat(column("quotients", np.uint32), column("runs", np.uint32))
+        quotient = np.repeat(column("quotients", np.uint32), column("runs", np.uint32)).astype(np.uint64)
         quotients, runs, remainders, counters = build_filter(
-            quotient, column("remainders", np.uint64), column("counters", np.uint32).astype(np.int64))
+            quotient, _unpacked(b"".join(part["remainders"]), 2 * bits), column("counters", np.uint32).astype(np.int64))
         often = counters >= min_count
-        first, rest = from_entry(np.repeat(quotients, runs)[often], remainders[often])
-        return pd.DataFrame({"first": first.astype(np.int64), "second": (rest >> np.uint64(32)).astype(np.int64),
-                             "third": (rest & np.uint64(2**32 - 1)).astype(np.int64), "count": counters[often]})
+        first, rest = from_entry(np.repeat(quotients, runs)[often], remainders[often], bits)
+        return pd.DataFrame({"first": first.astype(np.int64), "second": (rest >> np.uint64(bits)).astype(np.int64),
+                             "third": (rest & np.uint64((1 << bits) - 1)).astype(np.int64), "count": counters[often]})
 
     return filters.groupBy("part").applyInPandas(merge, "first long, second long, third long, count long")
 
@@ -222,10 +235,11 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     words = saved(listed.groupBy("lang", "word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
                   .withColumn("bucket", bucket).withColumn("id", numbered * ID_BUCKETS + F.col("bucket")).drop("bucket"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    parts_bits = max(0, math.ceil(math.log2(max(1, total / PART_WORDS))))
+    bits = (words.agg(F.max("id")).first()[0] or 1).bit_length()
+    parts_bits = min(bits, math.ceil(math.log2(max(1, total / PART_WORDS))))
     known = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).select(
         F.col("shard").alias("of_shard"), "place", "id")
-    phrases = saved(_merged(_filters(shards, known, parts_bits), min_count))
+    phrases = saved(_merged(_filters(shards, known, bits, parts_bits), bits, min_count))
 
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     scored = _scored(phrases, words, contained_percent).withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(SPREAD)))
