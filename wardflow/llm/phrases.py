@@ -75,6 +75,15 @@ def _unpacked(data: bytes, bits: int) -> np.ndarray:
     return values.view("<u8").ravel()
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit numbers as four planes of bytes; the planes of small or sorted numbers compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def build_filter(quotient: np.ndarray, remainder: np.ndarray, counter: np.ndarray
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(quotients, runs, remainders, counters) of entries in any order; equal ones are added up."""
@@ -93,7 +102,7 @@ def _encoded(docs: DataFrame) -> DataFrame:
     def shard(lang: str, words: dict[bytes, int], ids: list[np.ndarray], number: int) -> tuple:
         joined = np.concatenate(ids)
         counts = np.bincount(joined, minlength=len(words))
-        return number, lang, joined.tobytes(), [word.decode() for word in words][1:], counts[1:].tolist()
+        return number, lang, _planes(joined), [word.decode() for word in words][1:], counts[1:].tolist()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = itertools.count(TaskContext.get().partitionId() << 32)
@@ -131,7 +140,7 @@ def _filters(shards: DataFrame, word_ids: DataFrame, bits: int, parts_bits: int)
     def count(shard: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or words.empty:
             return pd.DataFrame(columns=["part", "quotients", "runs", "remainders", "counters"])
-        ids = np.frombuffer(shard["ids"][0], np.uint32)
+        ids = _from_planes(shard["ids"][0])
         names = np.concatenate([[0], words["id"].to_numpy()]).astype(np.uint64)
         short = np.zeros(int(max(ids.max(), words["place"].max())) + 1, np.uint64)
         short[words["place"].to_numpy()] = np.arange(1, len(names))
@@ -146,8 +155,8 @@ def _filters(shards: DataFrame, word_ids: DataFrame, bits: int, parts_bits: int)
         remainders = _packed(remainders, 2 * bits)
         own, start = np.unique(quotients >> np.uint64(bits - parts_bits), return_index=True)
         starts, entry = np.append(start, len(quotients)), np.concatenate([[0], np.cumsum(runs, dtype=np.int64)])
-        rows = [(p, quotients[a:b].astype(np.uint32).tobytes(), runs[a:b].tobytes(), remainders[entry[a]:entry[b]].tobytes(),
-                 counters[entry[a]:entry[b]].tobytes()) for p, a, b in zip(own.tolist(), starts, starts[1:])]
+        rows = [(p, _planes(quotients[a:b]), _planes(runs[a:b]), remainders[entry[a]:entry[b]].tobytes(),
+                 _planes(counters[entry[a]:entry[b]])) for p, a, b in zip(own.tolist(), starts, starts[1:])]
         return pd.DataFrame(rows, columns=["part", "quotients", "runs", "remainders", "counters"])
 
     return (shards.select("shard", "ids").groupBy("shard").cogroup(word_ids.groupBy("of_shard"))
@@ -160,12 +169,10 @@ def _merged(filters: DataFrame, bits: int, min_count: int) -> DataFrame:
     `third` is 0 for phrases of two words.
     """
     def merge(part: pd.DataFrame) -> pd.DataFrame:
-        def column(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(part[name]), kind)
-
-        quotient = np.repeat(column("quotients", np.uint32), column("runs", np.uint32)).astype(np.uint64)
+        quotients, runs, counters = (np.concatenate([_from_planes(x) for x in part[c]]) for c in ("quotients", "runs", "counters"))
         quotients, runs, remainders, counters = build_filter(
-            quotient, _unpacked(b"".join(part["remainders"]), 2 * bits), column("counters", np.uint32).astype(np.int64))
+            np.repeat(quotients, runs).astype(np.uint64), _unpacked(b"".join(part["remainders"]), 2 * bits),
+            counters.astype(np.int64))
         often = counters >= min_count
         first, rest = from_entry(np.repeat(quotients, runs)[often], remainders[often], bits)
         return pd.DataFrame({"first": first.astype(np.int64), "second": (rest >> np.uint64(bits)).astype(np.int64),
