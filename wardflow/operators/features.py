@@ -6,6 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
+from wardflow.operators.quantiles import quantiles
+
 MISSING = "Missing"
 
 
@@ -46,7 +48,7 @@ def standardize(df: DataFrame, cols: list[str], fit_on=None, suffix: str = "_z")
 
 def quantile_edges(df: DataFrame, col: str, probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """One row holding the interpolated quantiles of `col` as an array `edges`."""
-    return df.agg(F.percentile(col, F.array(*[F.lit(p) for p in probs])).alias("edges"))
+    return quantiles(df, col, probs).select(F.col("quantiles").alias("edges"))
 
 
 def bin_label(name: str, edges_col: str = "edges", bin_col: str = "bin"):
@@ -97,7 +99,7 @@ def entropy_bins(df: DataFrame, cols: list[str], label: str, max_depth: int = 3,
                                       maxBins=256, seed=seed).fit(data)
         thresholds = sorted(set(_thresholds(tree._call_java("rootNode"))))
         if not thresholds:
-            thresholds = [d.agg(F.percentile(c, 0.5)).first()[0]]
+            thresholds = quantiles(d, c, (0.5,)).first()[0] or []
         rows.append((c, [float(t) for t in thresholds]))
     return spark.createDataFrame(rows, "column string, edges array<double>")
 

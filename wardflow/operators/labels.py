@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from wardflow.functions.time import days_between, hours_between
+from wardflow.operators.quantiles import quantiles
 
 
 def sequence_admissions(admissions: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -85,18 +86,10 @@ def with_los_days(admissions: DataFrame, out: str = "los_days") -> DataFrame:
     return admissions.withColumn(out, days_between("admittime", "dischtime"))
 
 
-def tukey_fences(df: DataFrame, col: str, k: float = 1.5, exact: bool = True) -> DataFrame:
-    """Q1, Q3, IQR and fences of `col`, from linearly interpolated quartiles.
-
-    `exact` uses Spark's interpolating `percentile` (a full aggregate);
-    otherwise `percentile_approx`, which needs bounded memory per task.
-    """
-    if exact:
-        q = F.percentile(col, F.array(F.lit(0.25), F.lit(0.75)))
-    else:
-        q = F.percentile_approx(col, [0.25, 0.75], 100000).cast("array<double>")
-    out = df.agg(q.alias("_q"))
-    return (out.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+def tukey_fences(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
+    """Q1, Q3, IQR and fences of `col`, from linearly interpolated quartiles."""
+    return (quantiles(df, col, (0.25, 0.75))
+            .select(F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
             .withColumn("iqr", F.col("q3") - F.col("q1"))
             .withColumn("lower_fence", F.col("q1") - k * F.col("iqr"))
             .withColumn("upper_fence", F.col("q3") + k * F.col("iqr")))

@@ -6,6 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from wardflow.operators.quantiles import quantiles
+
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Count and share of each value (null is its own value)."""
@@ -51,10 +53,13 @@ def describe_columns(df: DataFrame, col: str, by: list[str]) -> DataFrame:
     """Count, mean, sample sd, interpolated median, range, population skewness and excess kurtosis."""
     x = F.col(col)
     n = F.count(x)
-    return df.groupBy(*by).agg(
-        n.alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"),
-        F.percentile(x, 0.5).alias("median"), F.min(x).alias("min"), F.max(x).alias("max"),
+    moments = df.groupBy(*by).agg(
+        n.alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"), F.min(x).alias("min"), F.max(x).alias("max"),
         F.skewness(x).alias("skewness"), F.kurtosis(x).alias("kurtosis"))
+    medians = quantiles(df, col, (0.5,), tuple(by)).select(*(F.col(c).alias(f"_by_{c}") for c in by), F.col("quantiles")[0].alias("median"))
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by))
+    return moments.join(medians, same, "left").select(
+        *by, "n", "mean", "sd", "median", "min", "max", "skewness", "kurtosis")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
