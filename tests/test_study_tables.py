@@ -5,7 +5,9 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from conftest import assert_same
 from wardflow.functions.text import normalize_text
+from wardflow.operators import gaps
 from wardflow.plans import study_tables
 
 
@@ -71,3 +73,29 @@ def test_reduced_text_holds_no_stop_word(spark, sf001):
 def test_folding_covers_combining_and_extended_letters(spark):
     row = spark.createDataFrame([("Café Việt Łódź",)], "text string").select(normalize_text("text")).first()
     assert row[0] == "cafe viet lodz"
+
+
+@pytest.mark.parametrize("name", sorted(study_tables.REFERENCE_SQL))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_study_tables_match_sql(spark, data_root, monkeypatch, name, folder):
+    monkeypatch.setattr(gaps, "SLICE_ROWS", 9)
+    tables_dir = f"{data_root}/{folder}"
+    assert_same(getattr(study_tables, name)(spark, tables_dir), study_tables.REFERENCE_SQL[name], tables_dir)
+
+
+@pytest.mark.parametrize("slice_rows", [1, 2, 100])
+def test_gaps_are_filled_across_slices(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(gaps, "SLICE_ROWS", slice_rows)
+    a, b = [None, 1, None, None, 4, None, None], [2, None, None, None, None, None, -1]
+    rows = spark.createDataFrame([(i * i, x, y) for i, (x, y) in enumerate(zip(a, b))], "id long, a int, b int")
+    found = {(r["column"], r["id"]): r["value"] for r in gaps.fill_gaps(rows, "id", ["a", "b"]).collect()}
+    assert [found["a", i * i] for i in range(7)] == [None, 1, 2, 3, 4, 4, 4]
+    assert [found["b", i * i] for i in range(7)] == pytest.approx([2, 1.5, 1, 0.5, 0, -0.5, -1])
+
+
+def test_informative_columns(spark):
+    rows = spark.createDataFrame([(1, None, 5, None), (2, None, 5, None), (3, 1, None, None), (3, 2, 5, None), (3, 2, 5, None)],
+                                 "varied int, sparse int, constant int, empty int")
+    assert gaps.informative_columns(rows, rows.columns) == ["varied"]
+    assert gaps.informative_columns(rows, rows.columns, max_missing=0.4) == ["varied", "sparse"]
+    assert gaps.informative_columns(rows.limit(0), rows.columns) == []

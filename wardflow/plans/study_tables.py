@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from wardflow.functions import text as tx
 from wardflow.functions.time import age_years, shift_hours
-from wardflow.operators import events as ev
+from wardflow.operators import cohort, events as ev, gaps, labels
 from wardflow.operators.cohort import DISCHARGE
+from wardflow.plans import hospital
 from wardflow.plans.notes import merged
-from wardflow.sources.tables import read_table
+from wardflow.session import work_dir
+from wardflow.sources.sinks import materialize
+from wardflow.sources.tables import Tables, read_table
 
 FLOW_STEPS = ("discharge summary", "adult", "icu stay", "no error", "survived", "distinct text")
 SEQUENCE_MEASURES = ("heartrate", "resprate", "sysbp")
@@ -106,3 +109,91 @@ def reduce_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("hadm_id").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("kept")))
     return docs.select("hadm_id").join(kept, "hadm_id", "left").select(
         "hadm_id", F.coalesce(F.col("kept.word"), F.array().cast("array<string>")).alias("tokens"))
+
+
+def admission_measures(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
+    """The laboratory, vital and urine summaries side by side, a row per admission; `how` joins them."""
+    t = Tables(spark, tables_dir)
+    return (ev.lab_summary(t.labevents).drop("subject_id").join(ev.vital_summary(t.chartevents), "hadm_id", how)
+            .join(ev.urine_summary(t.outputevents), "hadm_id", how))
+
+
+def stay_study_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The length-of-stay study's predictors without gaps, a row per admission and predictor.
+
+    Age, the chart flag and all summaries of adult stays of a day or more are
+    candidates. Sparse and constant ones are dropped, and gaps are filled along
+    the admission ids. `prolonged` marks stays above the upper Tukey fence of
+    these stays. The wide table, with a column per kept predictor, is saved at
+    `path` or in a new folder below the checkpoint root.
+    """
+    t = Tables(spark, tables_dir)
+    stays = cohort.stay_cohort(t.admissions, t.patients)
+    prolonged = labels.prolonged_stay_label(stays, "los_days").select("hadm_id", "prolonged")
+    flags = t.admissions.select("hadm_id", F.col("has_chartevents_data").cast("double").alias("has_chartevents_data"))
+    measures = admission_measures(spark, tables_dir, "full")
+    predictors = ["age", "has_chartevents_data"] + [c for c in measures.columns if c != "hadm_id"]
+    root = work_dir(spark, "stay_study_table")
+    rows = materialize(stays.select("hadm_id", "age").join(flags, "hadm_id").join(prolonged, "hadm_id")
+                       .join(measures, "hadm_id", "left"), f"{root}/unfilled")
+    kept = gaps.informative_columns(rows, predictors)
+    if not kept:
+        return spark.createDataFrame([], "hadm_id long, predictor string, value double, prolonged int")
+    filled = gaps.fill_gaps(rows, "hadm_id", kept).groupBy("hadm_id").pivot("column", kept).agg(F.first("value"))
+    wide = materialize(filled.join(rows.select("hadm_id", "prolonged"), "hadm_id"), path or f"{root}/filled")
+    return wide.unpivot(["hadm_id", "prolonged"], kept, "predictor", "value").select("hadm_id", "predictor", "value", "prolonged")
+
+
+STAY_STUDY_TABLE_SQL = f"""
+WITH stays AS ({hospital.STAY_COHORT_SQL}), lab AS ({hospital.LAB_SUMMARY_SQL}), vital AS ({hospital.VITAL_SUMMARY_SQL}),
+urine AS ({hospital.URINE_SUMMARY_SQL}),
+fence AS (SELECT quantile_cont(los_days, 0.75) + 1.5 * (quantile_cont(los_days, 0.75) - quantile_cont(los_days, 0.25)) AS upper FROM stays),
+wide AS (
+  SELECT hadm_id, CAST(los_days > upper AS INTEGER) AS prolonged, row_number() OVER (ORDER BY hadm_id) AS place, age,
+    CAST(has_chartevents_data AS DOUBLE) AS has_chartevents_data, lab.* EXCLUDE (subject_id, hadm_id),
+    vital.* EXCLUDE (hadm_id), urine.* EXCLUDE (hadm_id)
+  FROM stays CROSS JOIN fence JOIN (SELECT hadm_id, has_chartevents_data FROM admissions) USING (hadm_id)
+  LEFT JOIN lab USING (hadm_id) LEFT JOIN vital USING (hadm_id) LEFT JOIN urine USING (hadm_id)),
+cells AS (SELECT * FROM wide UNPIVOT INCLUDE NULLS (value FOR predictor IN (COLUMNS(* EXCLUDE (hadm_id, prolonged, place))))),
+kept AS (SELECT predictor FROM cells GROUP BY predictor HAVING 5 * count_if(value IS NULL) <= count(*) AND count(DISTINCT value) > 1),
+near AS (
+  SELECT *, last_value(value IGNORE NULLS) OVER back AS v0, last_value(IF(value IS NULL, NULL, place) IGNORE NULLS) OVER back AS p0,
+    first_value(value IGNORE NULLS) OVER ahead AS v1, first_value(IF(value IS NULL, NULL, place) IGNORE NULLS) OVER ahead AS p1
+  FROM cells SEMI JOIN kept USING (predictor)
+  WINDOW back AS (PARTITION BY predictor ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    ahead AS (PARTITION BY predictor ORDER BY place ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT hadm_id, predictor, CASE WHEN value IS NOT NULL THEN value WHEN v0 IS NULL THEN NULL WHEN v1 IS NULL THEN v0
+  ELSE v0 + (v1 - v0) * (place - p0) / (p1 - p0) END AS value, prolonged FROM near
+"""
+
+
+def adult_stay_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Adult ICU admissions with all summaries, a row per pair of first and last care unit.
+
+    The table replaces the one at `path`; without a path it goes to a new folder below the checkpoint root.
+    """
+    t = Tables(spark, tables_dir)
+    units = t.icustays.select("hadm_id", "first_careunit", "last_careunit").distinct()
+    people = t.patients.select("subject_id", "gender", "dob")
+    admissions = t.admissions.select("subject_id", "hadm_id", "admittime", "dischtime", "deathtime", "marital_status", "insurance")
+    adults = admissions.join(people, "subject_id").withColumn("age", age_years("dob", "admittime")).where("age > 18")
+    measures = admission_measures(spark, tables_dir, "inner")
+    table = adults.join(units, "hadm_id").join(measures, "hadm_id").select(
+        "subject_id", "hadm_id", "admittime", "dischtime", "deathtime", "first_careunit", "last_careunit", "age", "gender",
+        "marital_status", "insurance", *(c for c in measures.columns if c != "hadm_id"))
+    return materialize(table, path or work_dir(spark, "adult_stay_table"))
+
+
+ADULT_STAY_TABLE_SQL = f"""
+WITH lab AS ({hospital.LAB_SUMMARY_SQL}), vital AS ({hospital.VITAL_SUMMARY_SQL}), urine AS ({hospital.URINE_SUMMARY_SQL}),
+units AS (SELECT DISTINCT hadm_id, first_careunit, last_careunit FROM icustays)
+SELECT * FROM (
+  SELECT a.subject_id, a.hadm_id, a.admittime, a.dischtime, a.deathtime, u.first_careunit, u.last_careunit,
+    date_diff('microsecond', p.dob, a.admittime) / 1e6 / 86400 / 365.242 AS age, p.gender, a.marital_status, a.insurance,
+    lab.* EXCLUDE (subject_id, hadm_id), vital.* EXCLUDE (hadm_id), urine.* EXCLUDE (hadm_id)
+  FROM admissions a JOIN patients p ON a.subject_id = p.subject_id JOIN units u ON a.hadm_id = u.hadm_id
+  JOIN lab ON a.hadm_id = lab.hadm_id JOIN vital ON a.hadm_id = vital.hadm_id JOIN urine ON a.hadm_id = urine.hadm_id)
+WHERE age > 18
+"""
+
+REFERENCE_SQL = {"stay_study_table": STAY_STUDY_TABLE_SQL, "adult_stay_table": ADULT_STAY_TABLE_SQL}
