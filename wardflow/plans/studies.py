@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wardflow.operators import cohort, features, labels, sampling, vectorize
+from wardflow.operators import cohort, features, labels, lasso, sampling, vectorize
+from wardflow.operators.broadcast import bounded_broadcast
+from wardflow.operators.textmodel import text_stages
 from wardflow.plans.notes import merged
+from wardflow.session import work_dir
+from wardflow.sources.sinks import materialize
 from wardflow.sources.tables import Tables
 
 SEED = 42
@@ -169,6 +174,31 @@ def topic_terms(spark: SparkSession, tables_dir: str, k: int = 300, n_topics: in
                     F.col("z.termWeights").alias("weight")))
 
 
+def select_by_coefficients(spark: SparkSession, tables_dir: str, path: str | None = None,
+                           penalty: float = 1.0) -> DataFrame:
+    """The note terms that a lasso model of readmission keeps, with their coefficients.
+
+    The model is fitted on the documents of the training split. The kept terms'
+    weights in all documents, test ones included, are saved at `path` or in a new
+    folder below the checkpoint root.
+    """
+    root = work_dir(spark, "select_by_coefficients")
+    docs = materialize(note_split(spark, tables_dir), f"{root}/documents")
+    train = docs.where("split = 'train'")
+    vocab = materialize(vectorize.build_vocabulary(train), f"{root}/vocabulary")
+    weights = materialize(vectorize.tfidf(docs, vocab), f"{root}/weights")
+    terms = vectorize.vocabulary_list(vocab)
+    if not terms:
+        return spark.createDataFrame([], "term string, coefficient double, importance double")
+    vectors = PipelineModel(text_stages(vocab)).transform(train).select("hadm_id", "label", "text_features").persist()
+    kept = lasso.select_by_lasso(vectors, weights, terms, "hadm_id", features="text_features", penalty=penalty)
+    kept = materialize(kept, f"{root}/terms")
+    vectors.unpersist()
+    materialize(weights.join(bounded_broadcast(kept.select("term")), "term").select("hadm_id", "term", "weight"),
+                path or f"{root}/reduced")
+    return kept
+
+
 REFERENCE_SQL = {
     "one_hot": ONE_HOT_SQL,
     "quantile_bins": QUANTILE_BINS_SQL,
