@@ -96,3 +96,30 @@ def test_chi_square_yates(spark):
     e = obs.sum(1)[:, None] * obs.sum(0)[None, :] / obs.sum()
     chi = (((np.abs(obs - e) - 0.5) ** 2) / e).sum()
     assert r.chi2 == pytest.approx(chi) and r.df == 1 and r.phi == pytest.approx(math.sqrt(chi / 60))
+
+
+@pytest.mark.parametrize("hull_points", [5, 100_000])
+def test_h_measure_equals_plain_integration(spark, monkeypatch, hull_points):
+    monkeypatch.setattr(metrics, "HULL_POINTS", hull_points)
+    rng = np.random.default_rng(8)
+    label = (rng.random(300) < 0.3).astype(int)
+    score = np.round(rng.normal(size=300) + label, 1)
+    rows = [("m", int(y), float(s)) for y, s in zip(label, score)] + [("one class", 1, 0.5)]
+    found = {r["model"]: r for r in metrics.h_measure(spark.createDataFrame(rows, "model string, label int, score double"),
+                                                      ["model"]).collect()}
+    cuts = np.append(np.inf, np.unique(score)[::-1])
+    fpr, tpr = (np.array([(score[label == y] >= cut).mean() for cut in cuts]) for y in (0, 1))
+    share = label.mean()
+    cost = (np.arange(200_000) + 0.5) / 200_000
+    density = cost * (1 - cost) ** ((1 - share) / share)
+    least = np.full(len(cost), np.inf)
+    for x, y in zip(fpr, tpr):
+        least = np.minimum(least, cost * (1 - share) * x + (1 - cost) * share * (1 - y))
+    trivial = np.minimum(cost * (1 - share), (1 - cost) * share)
+    assert found["m"]["h"] == pytest.approx(1 - (least * density).sum() / (trivial * density).sum(), abs=1e-6)
+    assert found["m"]["ks"] == pytest.approx((tpr - fpr).max())
+    at = np.linspace(0, 1, 2001)
+    height = np.max([np.interp(at, fpr[[i, j]], tpr[[i, j]], left=0, right=0) for i in range(len(cuts))
+                     for j in range(i + 1, len(cuts)) if fpr[i] < fpr[j]], axis=0)
+    assert found["m"]["hull_auc"] == pytest.approx(np.trapezoid(height, at), abs=1e-3) and found["m"]["hull_auc"] >= found["m"]["auc"]
+    assert found["one class"]["h"] is None and found["one class"]["hull_auc"] is None

@@ -1,4 +1,5 @@
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -54,4 +55,17 @@ def test_planned_rule(spark):
          (5, False, None, True, None)],
         "hadm_id long, step1 boolean, step2 boolean, step3 boolean, step4 boolean")
     got = {r.hadm_id: r.next_planned for r in labels.planned_readmission(adm, flags).collect()}
-    assert got == {1: True, 2: True, 3: False, 4: True, 5: None}
+    assert got == {1: True, 2: True, 3: False, 4: False, 5: None}
+
+
+def test_flags_without_codes_are_missing(spark):
+    codes = "row_id long, hadm_id long, subject_id long, seq_num int, icd9_code string"
+    tables = SimpleNamespace(
+        diagnoses_icd=spark.createDataFrame([(1, 1, 1, 1, "4019"), (2, 2, 1, 1, "V5811")], codes),
+        procedures_icd=spark.createDataFrame([(1, 2, 1, 1, "3601"), (2, 3, 1, 1, "3601")], codes),
+        ccs_map=spark.createDataFrame([(1, "3601", "PR", 45, "", "")], "line_no int, icd9_code string, code_kind string, "
+                                      "ccs_category int, code_title string, ccs_title string"),
+        planned_rules=spark.createDataFrame([(3, "45", "CCS"), (2, "V5811", "ICD9")], "step int, code string, codification string"))
+    found = {row["hadm_id"]: tuple(row)[1:] for row in outcomes.planned_flags(tables).select(
+        "hadm_id", "step1", "step2", "step3", "step4").collect()}
+    assert found == {1: (None, False, None, False), 2: (False, True, True, False), 3: (False, None, True, None)}

@@ -3,6 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from wardflow.session import work_dir
 from wardflow.sources import sinks
 from wardflow.sources.tables import read_table
 
@@ -50,8 +51,24 @@ def test_item_range_layout_reads_back(spark, sf001):
     sinks.write_range_partitioned(ce, path, "itemid", sinks.CHART_ITEM_BOUNDS, ["itemid", "charttime"])
     back = spark.read.parquet(path).drop("item_bucket").select(*ce.columns)
     assert back.exceptAll(ce).count() == 0 and ce.exceptAll(back).count() == 0
-    one = spark.read.parquet(path).filter(F.col("item_bucket") == 2)
-    assert one.filter((F.col("itemid") < 210) | (F.col("itemid") >= 425)).count() == 0
+    bucket = sinks.CHART_ITEM_BOUNDS.index(220_000)
+    one = spark.read.parquet(path).filter(F.col("item_bucket") == bucket)
+    assert one.count() == ce.filter("itemid >= 220000 and itemid < 221000").count() > 0
+    assert one.filter((F.col("itemid") < 220_000) | (F.col("itemid") >= 221_000)).count() == 0
+
+
+def test_staged_copy_is_found_by_the_next_application(spark, tmp_path):
+    own = os.path.dirname(spark.sparkContext.getCheckpointDir())
+    built = []
+    try:
+        for _ in range(2):  # Spark gives every application that names the folder a new one inside
+            spark.sparkContext.setCheckpointDir(str(tmp_path))
+            root = work_dir(spark, "staged", fresh=False)
+            table, new = sinks.stage(spark, root, "ids", {"n": 3}, lambda: spark.range(3))
+            built.append((new, table.count()))
+    finally:
+        spark.sparkContext.setCheckpointDir(own)
+    assert built == [(True, 3), (False, 3)]
 
 
 def test_csv_keeps_quoted_text(spark):

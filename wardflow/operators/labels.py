@@ -55,14 +55,13 @@ def readmission_label(admissions: DataFrame, days: int = 30, count_zero: bool =
 def planned_readmission(admissions: DataFrame, flags: DataFrame) -> DataFrame:
     """Whether each admission's next admission is planned.
 
-    `flags` has hadm_id and step1..step4 booleans (see `flag_membership`). The
-    next stay is planned when step1 or step2 holds, or step3 holds and step4
-    does not; a missing flag counts as false.
+    `flags` has hadm_id and step1..step4 booleans (see `flag_membership`), null
+    where the stay has no codes of that kind. The next stay is planned when step1
+    or step2 is true, or step3 is true and step4 false; a missing flag is neither.
     """
     seq = sequence_admissions(admissions).select("hadm_id", "next_hadm_id")
-    f = flags.select(F.col("hadm_id").alias("next_hadm_id"),
-                     *[F.coalesce(F.col(f"step{i}"), F.lit(False)).alias(f"s{i}") for i in range(1, 5)])
-    planned = (F.col("s1") | F.col("s2") | (F.col("s3") & ~F.col("s4")))
+    f = flags.select(F.col("hadm_id").alias("next_hadm_id"), *[F.col(f"step{i}").alias(f"s{i}") for i in range(1, 5)])
+    planned = F.col("s1") | F.col("s2") | (F.col("s3") & ~F.col("s4"))
     return (seq.join(f, "next_hadm_id", "left")
             .select("hadm_id", "next_hadm_id",
                     F.when(F.col("next_hadm_id").isNull(), F.lit(None).cast("boolean"))

@@ -7,6 +7,8 @@ computed range by range (`exact_rank`), never in a single task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from wardflow.operators.ordering import exact_rank
@@ -159,38 +161,74 @@ def mean_prediction(scored: DataFrame, id_col: str, score: str = "score", thresh
         F.when(F.count_if(F.col(score) >= threshold) * 2 >= F.count(F.col(score)), 1).otherwise(0).alias("vote"))
 
 
-def h_measure(scored: DataFrame, by=None, label: str = "label", score: str = "score",
-              grid: int = 2000) -> DataFrame:
-    """Hand's H with Gini, KS and the area under the ROC convex hull.
+HULL_POINTS = 100_000
 
-    The ROC curve is built distributed; its convex hull is the lower
-    envelope of cost lines, so H is integrated on a fixed grid of cost ratios
-    c: the minimum misclassification loss over curve points at each c, weighted
-    by a Beta(2, 1 + π0/π1) cost density, against the loss of the trivial rule.
-    Each grid value only needs a grouped minimum over curve points.
+
+def upper_hull(fp: list[int], tp: list[int]) -> list[int]:
+    """Positions of the upper convex hull's corners of points that ascend in both counts."""
+    kept: list[int] = []
+    for i in range(len(fp)):
+        while len(kept) > 1:
+            a, b = kept[-2:]
+            if (tp[b] - tp[a]) * (fp[i] - fp[a]) > (tp[i] - tp[a]) * (fp[b] - fp[a]):
+                break
+            kept.pop()
+        kept.append(i)
+    return kept
+
+
+def expected_loss(fpr: np.ndarray, tpr: np.ndarray, positive: float) -> float:
+    """The least loss at the corners of a hull, averaged over costs c with density c (1 - c)^(b - 1).
+
+    A false positive costs c and a false negative 1 - c; b = 1 + negatives /
+    positives, so the likeliest c is the share of positives. The hull runs from
+    (0, 0) to (1, 1). Each corner is best between the costs at which its two edges
+    break even, and there the integral has a closed form.
+    """
+    negative = 1 - positive
+    b = 1 + negative / positive
+    rise, run = positive * np.diff(tpr), negative * np.diff(fpr)
+    u = 1 - np.concatenate([[1.0], rise / (rise + run), [0.0]])
+    false_positive = u ** b / b - 2 * u ** (b + 1) / (b + 1) + u ** (b + 2) / (b + 2)
+    false_negative = u ** (b + 1) / (b + 1) - u ** (b + 2) / (b + 2)
+    return float(np.sum(negative * fpr * np.diff(false_positive) + positive * (1 - tpr) * np.diff(false_negative)))
+
+
+def h_measure(scored: DataFrame, by=None, label: str = "label", score: str = "score") -> DataFrame:
+    """Hand's H with Gini, KS, the area under the ROC curve and that under its convex hull.
+
+    The curve is cut into pieces of bounded length, each piece is reduced to its
+    hull, and the hulls are merged, so no task sees the whole curve. Everything is
+    null when a class is empty.
     """
     by = list(by or [])
-    spark = scored.sparkSession
-    roc = roc_curve(scored, by, label, score)
-    roc = roc.withColumn("fpr", F.when(F.col("threshold") == float("inf"), 0.0).otherwise(F.col("fpr")))
-    tot = score_counts(scored, by, label, score).select(*by, "P", "N").distinct()
-    cs = spark.range(1, grid).select(((F.col("id") - 0.5) / (grid - 1)).alias("c"))
-    pts = roc.unionByName(roc.select(*by).distinct().select(*by, F.lit(-1.0).alias("threshold"),
-                                                            F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr")))
-    j = pts.join(F.broadcast(tot), by) if by else pts.crossJoin(F.broadcast(tot))
-    j = j.withColumn("pi1", F.col("P") / (F.col("P") + F.col("N"))).withColumn("pi0", 1 - F.col("pi1"))
-    loss = j.crossJoin(F.broadcast(cs)).withColumn(
-        "L", F.col("c") * F.col("pi0") * F.col("fpr") + (1 - F.col("c")) * F.col("pi1") * (1 - F.col("tpr")))
-    best = loss.groupBy(*by, "c").agg(F.min("L").alias("L"), F.first("pi0").alias("pi0"), F.first("pi1").alias("pi1"))
-    a, b = F.lit(2.0), 1 + F.col("pi0") / F.col("pi1")
-    dens = F.pow(F.col("c"), a - 1) * F.pow(1 - F.col("c"), b - 1)
-    trivial = F.least(F.col("c") * F.col("pi0"), (1 - F.col("c")) * F.col("pi1"))
-    h = best.groupBy(*by).agg((1 - F.sum(F.col("L") * dens) / F.sum(trivial * dens)).alias("h"))
+    curve = cumulative(scored, by, label, score).withColumn("piece", F.floor(F.col("point") / HULL_POINTS))
+    corners = ", ".join([*(f"`{c}` {curve.schema[c].dataType.simpleString()}" for c in by), "fp long, tp long, N long, P long"])
+    values = ", ".join([*(f"`{c}` {curve.schema[c].dataType.simpleString()}" for c in by), "h double, ks double, hull_auc double"])
+
+    def reduce_piece(piece: pd.DataFrame) -> pd.DataFrame:
+        piece = piece.sort_values(["fp", "tp"], ignore_index=True)
+        return piece.loc[upper_hull(piece["fp"].tolist(), piece["tp"].tolist()), [*by, "fp", "tp", "N", "P"]]
+
+    def measure(hulls: pd.DataFrame) -> pd.DataFrame:
+        n, p = int(hulls["N"].iloc[0]), int(hulls["P"].iloc[0])
+        out = hulls[by].head(1).assign(h=np.nan, ks=np.nan, hull_auc=np.nan)
+        if n and p:
+            points = sorted({(0, 0), *zip(hulls["fp"].tolist(), hulls["tp"].tolist())})
+            kept = upper_hull([x for x, _ in points], [y for _, y in points])
+            fpr, tpr = (np.array([points[i][axis] / total for i in kept]) for axis, total in ((0, n), (1, p)))
+            ends = np.array([0.0, 1.0])
+            share = p / (n + p)
+            out = out.assign(h=1 - expected_loss(fpr, tpr, share) / expected_loss(ends, ends, share),
+                             ks=(tpr - fpr).max(), hull_auc=np.trapezoid(tpr, fpr))
+        return out
+
+    found = (curve.select(*by, "piece", "fp", "tp", "N", "P").groupBy(*by, "piece").applyInPandas(reduce_piece, corners)
+             .groupBy(*by).applyInPandas(measure, values))
     auc = roc_auc(scored, by, label, score).select(*by, "auc")
-    ks = roc.groupBy(*by).agg(F.max(F.col("tpr") - F.col("fpr")).alias("ks"))
-    out = h.join(auc, by) if by else h.crossJoin(auc)
-    out = out.join(ks, by) if by else out.crossJoin(ks)
-    return out.select(*by, "h", (2 * F.col("auc") - 1).alias("gini"), "ks", "auc")
+    out = found.join(auc, by) if by else found.crossJoin(auc)
+    known = {c: F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("h", "ks", "hull_auc")}
+    return out.select(*by, known["h"], (2 * F.col("auc") - 1).alias("gini"), known["ks"], "auc", known["hull_auc"])
 
 
 # ---------------------------------------------------------------- results tables

@@ -8,6 +8,7 @@ side by side; their inputs are persisted once.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,9 +16,10 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.feature import OneHotEncoder, PolynomialExpansion, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wardflow.operators.metrics import roc_auc
+from wardflow.session import checkpoint_root, work_dir
 
 MODEL_FAMILIES = ["LR", "EN", "CT", "RF", "GB", "SVM", "NNET"]
 
@@ -113,15 +115,26 @@ def right_size(df: DataFrame) -> DataFrame:
 
     Iterative fits run several small jobs per iteration; tasks over a few
     rows only add scheduling overhead, while large inputs keep their
-    parallelism.
+    parallelism. The rows are written once, so that the many jobs don't plan
+    how they came about again and again.
     """
-    n = df.count()
-    target = max(1, -(-n // ROWS_PER_PARTITION))
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
+    target = max(1, -(-df.count() // ROWS_PER_PARTITION))
     if target < df.rdd.getNumPartitions():
-        df = df.coalesce(target)
+        df = df.coalesce(target).checkpoint()
     return df.persist()
 
 
+def scored_together(spark: SparkSession, tasks: list[tuple[dict, Callable[[], DataFrame]]], workers: int) -> DataFrame:
+    """Run scoring tasks side by side and return all their rows, with each task's keys as columns."""
+    root = work_dir(spark, "scored")
+    folders = ["/".join(f"{k}={v}" for k, v in keys.items()) for keys, _ in tasks]
+    run_parallel([lambda task=task, folder=folder: task().write.parquet(f"{root}/{folder}")
+                  for (_, task), folder in zip(tasks, folders)], workers)
+    return spark.read.parquet(root)
+
+
 def compare_models(data: DataFrame, splits: DataFrame, id_col: str, families=MODEL_FAMILIES,
                    threshold: float = 0.5, seed: int = 7, workers: int = 8, **family_params) -> DataFrame:
     """Fit each family on each repeat's training rows and report test AUC and accuracy (long table)."""
@@ -134,15 +147,11 @@ def compare_models(data: DataFrame, splits: DataFrame, id_col: str, families=MOD
             train = d.filter((F.col("repeat") == rep) & (F.col("split") == "train"))
             test = d.filter((F.col("repeat") == rep) & (F.col("split") == "test"))
             m = fit([], fam, train, n_features, seed, **family_params.get(fam, {}))
-            return with_score(m.transform(test)).select(
-                F.lit(rep).alias("repeat"), F.lit(fam).alias("model"), id_col, "label", "score", "prediction")
+            return with_score(m.transform(test)).select(id_col, "label", "score")
         return run
 
-    preds = run_parallel([task(r, f) for r in repeats for f in families], workers)
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
-    allp = allp.persist()
+    allp = scored_together(data.sparkSession, [({"repeat": r, "model": f}, task(r, f)) for f in reversed(families) for r in repeats],
+                           workers)
     auc = roc_auc(allp, ["repeat", "model"]).select("repeat", "model", F.lit("auc").alias("metric"),
                                                     F.col("auc").alias("value"))
     acc = allp.groupBy("repeat", "model").agg(
@@ -161,14 +170,11 @@ def cross_validate(data: DataFrame, folds: DataFrame, id_col: str, family: str,
     def task(i, s, k):
         def run():
             m = fit([], family, d.filter(F.col("fold") != k), n_features, seed, **s)
-            return with_score(m.transform(d.filter(F.col("fold") == k))).select(
-                F.lit(i).alias("setting"), F.lit(k).alias("fold"), "label", "score")
+            return with_score(m.transform(d.filter(F.col("fold") == k))).select("label", "score")
         return run
 
-    preds = run_parallel([task(i, s, k) for i, s in enumerate(settings) for k in ks], workers)
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
+    allp = scored_together(data.sparkSession, [({"setting": i, "fold": k}, task(i, s, k)) for i, s in enumerate(settings) for k in ks],
+                           workers)
     auc = roc_auc(allp, ["setting", "fold"]).groupBy("setting").agg(F.avg("auc").alias("mean_auc"))
     acc = allp.groupBy("setting", "fold").agg(
         F.avg((F.when(F.col("score") >= threshold, 1).otherwise(0) == F.col("label")).cast("double")).alias("a")

@@ -130,7 +130,8 @@ def _range_sql(bounds):
     upp = " ".join(f"WHEN b = {i} THEN {bounds[i + 1]}" for i in range(len(bounds) - 1))
     return (f"WITH x AS (SELECT CASE {whens} ELSE -1 END AS b FROM chartevents) "
             f"SELECT CAST(b AS INTEGER) AS item_bucket, CAST(CASE {bnd} END AS INTEGER) AS lower_bound, "
-            f"CAST(CASE {upp} END AS INTEGER) AS upper_bound, count(*) AS rows FROM x GROUP BY b")
+            f"CAST(CASE {upp} END AS INTEGER) AS upper_bound, count(x.b) AS rows "
+            f"FROM range(-1, {len(bounds) - 1}) r(b) LEFT JOIN x USING (b) GROUP BY b")
 
 
 WRITE_EVENTS_BY_ITEM_RANGE_SQL = _range_sql(sinks.CHART_ITEM_BOUNDS)

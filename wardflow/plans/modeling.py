@@ -10,6 +10,7 @@ from wardflow.functions import text as tx
 from wardflow.functions.time import age_years, days_between
 from wardflow.operators import cohort, importance, labels, metrics, models, notes, sampling, scores, vectorize
 from wardflow.operators.textmodel import fit_text_classifier
+from wardflow.plans import studies
 from wardflow.session import work_dir
 from wardflow.sources.tables import Tables
 
@@ -124,9 +125,7 @@ def note_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     ids = cohort.note_cohort(t.noteevents, t.patients, t.admissions, t.icustays).select("hadm_id").distinct()
     text = notes.merge_notes(t.noteevents).join(ids, "hadm_id").select("hadm_id", tx.scrub("text").alias("text"))
-    lab = labels.readmission_label(t.admissions).select("hadm_id", "label")
-    rows = text.join(lab, "hadm_id")
-    return sampling.stratified_split(rows, "label", "hadm_id", 0.2, 0.0, SEED).persist()
+    return text.join(studies.stratified_split(spark, tables_dir), "hadm_id").persist()
 
 
 def train_note_model(spark: SparkSession, tables_dir: str, path: str | None = None):
@@ -158,12 +157,9 @@ def stay_text_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length-of-stay cohort with table columns, header-stripped notes, prolonged label and split."""
     t = Tables(spark, tables_dir)
     st = stay_table(spark, tables_dir).drop("label")
-    rows = cohort.stay_cohort(t.admissions, t.patients).select("hadm_id", "los_days")
-    lab = labels.prolonged_stay_label(rows, "los_days").select("hadm_id", F.col("prolonged").alias("label"))
+    rows = studies.stay_rows_with_split(spark, tables_dir).select("hadm_id", "label", "split")
     text = notes.merge_notes(t.noteevents).select("hadm_id", tx.strip_headers("text").alias("text"))
-    d = rows.select("hadm_id").join(st, "hadm_id").join(lab, "hadm_id").join(text, "hadm_id", "left") \
-        .fillna({"text": ""})
-    return sampling.stratified_split(d, "label", "hadm_id", 0.2, 0.0, SEED).persist()
+    return rows.join(st, "hadm_id").join(text, "hadm_id", "left").fillna({"text": ""}).persist()
 
 
 STAY_NUMERIC = ["age", "charlson_index"]

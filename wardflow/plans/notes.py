@@ -97,8 +97,8 @@ def extract_header_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EXTRACT_HEADER_DATES_SQL = f"""
 SELECT * FROM (SELECT hadm_id,
-  nullif(trim(regexp_extract(text, '(?i)Admission\\sDate:\\s*\\[\\*\\*(.+?)\\*\\*\\]', 1)), '') AS admission_date,
-  nullif(trim(regexp_extract(text, '(?i)Discharge\\sDate:\\s*\\[\\*\\*(.+?)\\*\\*\\]', 1)), '') AS discharge_date
+  nullif(trim(regexp_extract(text, '(?is)Admission\\sDate:.*?\\[\\*\\*(.+?)\\*\\*\\]', 1)), '') AS admission_date,
+  nullif(trim(regexp_extract(text, '(?is)Discharge\\sDate:.*?\\[\\*\\*(.+?)\\*\\*\\]', 1)), '') AS discharge_date
 FROM ({MERGE_NOTES_SQL})) WHERE admission_date IS NOT NULL AND discharge_date IS NOT NULL
 """
 

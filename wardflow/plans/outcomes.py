@@ -65,16 +65,24 @@ FROM s
 """
 
 
+def planned_flags(t: Tables) -> DataFrame:
+    """The rule flags of each admission, null where it has no diagnoses or no procedures to judge by."""
+    flags = flag_membership(t.diagnoses_icd, t.procedures_icd, t.ccs_map, t.planned_rules)
+    diagnosed = t.diagnoses_icd.select("hadm_id", F.lit(True).alias("diagnosed")).distinct()
+    treated = t.procedures_icd.select("hadm_id", F.lit(True).alias("treated")).distinct()
+    return (flags.join(diagnosed, "hadm_id", "left").join(treated, "hadm_id", "left").select("hadm_id", *(
+        F.when(F.col(judged_by), F.col(step)).alias(step)
+        for step, judged_by in (("step1", "treated"), ("step2", "diagnosed"), ("step3", "treated"), ("step4", "diagnosed")))))
+
+
 def planned_readmission(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    flags = flag_membership(t.diagnoses_icd, t.procedures_icd, t.ccs_map, t.planned_rules)
-    return labels.planned_readmission(t.admissions, flags)
+    return labels.planned_readmission(t.admissions, planned_flags(t))
 
 
 def unplanned_readmission_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    flags = flag_membership(t.diagnoses_icd, t.procedures_icd, t.ccs_map, t.planned_rules)
-    return labels.unplanned_readmission_label(t.admissions, flags)
+    return labels.unplanned_readmission_label(t.admissions, planned_flags(t))
 
 
 def tukey_fences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,9 +62,13 @@ def stay_rows_with_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The length-of-stay cohort with its prolonged-stay label and a stratified 80/20 split."""
     t = Tables(spark, tables_dir)
     rows = cohort.stay_cohort(t.admissions, t.patients)
-    lab = labels.prolonged_stay_label(rows, "los_days").select("hadm_id", F.col("prolonged").alias("label"))
-    rows = rows.join(lab, "hadm_id")
-    return sampling.stratified_split(rows, "label", "hadm_id", 0.2, 0.0, SEED)
+    return sampling.stratified_split(rows.join(prolonged_labels(t), "hadm_id"), "label", "hadm_id", 0.2, 0.0, SEED)
+
+
+def prolonged_labels(t: Tables) -> DataFrame:
+    """(hadm_id, label): 1 for stays above the fence over all admissions, whatever cohort uses them."""
+    stays = labels.prolonged_stay_label(labels.with_los_days(t.admissions), "los_days")
+    return stays.select("hadm_id", F.col("prolonged").alias("label"))
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:

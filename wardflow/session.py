@@ -59,12 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
-    """A folder below the checkpoint root for one job's outputs.
+    """A folder for one job's outputs on the storage of the checkpoints.
 
     With `fresh`, each call gets its own sub-folder, so runs never clash.
+    Otherwise every application that names the same checkpoint folder finds the
+    same one. Spark gives each application a folder of its own in there, so
+    lasting outputs lie beside those.
     """
-    base = spark.conf.get("wardflow.work.dir", None) or os.path.join(
-        checkpoint_root(spark), "wardflow")
+    own = checkpoint_root(spark)
+    base = spark.conf.get("wardflow.work.dir", None)
     if fresh:
-        return os.path.join(base, name, uuid.uuid4().hex)
-    return os.path.join(base, name)
+        return os.path.join(base or os.path.join(own, "wardflow"), name, uuid.uuid4().hex)
+    return os.path.join(base or os.path.join(os.path.dirname(own), "wardflow"), name)
