@@ -1,6 +1,6 @@
 import datetime as dt
 
-from wardflow.operators import scores
+from wardflow.operators import events as ev, scores
 
 
 def _adm(spark, age_years_at_admit, codes):
@@ -66,3 +66,19 @@ def test_disease_codes(spark):
     found = {name: [r[0] for r in df.where(scores.has_disease(name)).collect()] for name in scores.DISEASE_CODES}
     assert found == {"aids": ["042", "0449"], "blood_cancer": ["20238", "20300", "20382", "2386", "23869"],
                      "metastasis": ["1991", "19910", "20979", "78951"]}
+
+
+def test_vasopressor_rates_prefer_the_first_source(spark):
+    stays = spark.createDataFrame([(1, dt.datetime(2100, 1, 1, 12)), (2, dt.datetime(2100, 1, 1)), (3, dt.datetime(2100, 1, 1))],
+                                  "icustay_id long, intime timestamp_ntz")
+    weights = spark.createDataFrame([(1, 80.0), (2, None)], "icustay_id long, weight_kg double")
+
+    def source(*rows):
+        return spark.createDataFrame([(stay, item, dt.datetime(2100, 1, 1) + dt.timedelta(hours=hour), rate)
+                                      for stay, item, hour, rate in rows], "icustay_id long, itemid int, time timestamp_ntz, rate double")
+
+    older = source((1, 30047, 12, 8.0), (1, 30047, 36, 16.0), (1, 30047, 37, 99.0), (1, 30047, 11, 99.0), (2, 30047, 1, 8.0), (1, 30043, 13, None))
+    newer = source((1, 221906, 13, 5.0), (1, 221662, 13, 3.0), (2, 221906, 1, 0.4))
+    found = {r.icustay_id: tuple(r)[1:] for r in ev.vasopressor_rates(stays, [older, newer], weights).select(
+        "icustay_id", "rate_norepinephrine", "rate_dopamine", "rate_epinephrine").collect()}
+    assert found == {1: (0.2, 3.0, None), 2: (0.4, None, None), 3: (None, None, None)}

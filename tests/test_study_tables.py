@@ -6,9 +6,9 @@ import pandas as pd
 import pytest
 
 from conftest import assert_same
-from wardflow.functions.text import normalize_text
+from wardflow.functions.text import normalize_text, scrub
 from wardflow.operators import gaps
-from wardflow.plans import study_tables
+from wardflow.plans import hospital, study_tables
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +99,51 @@ def test_informative_columns(spark):
     assert gaps.informative_columns(rows, rows.columns) == ["varied"]
     assert gaps.informative_columns(rows, rows.columns, max_missing=0.4) == ["varied", "sparse"]
     assert gaps.informative_columns(rows.limit(0), rows.columns) == []
+
+
+def test_extended_stay_table(spark, sf001, tables):
+    found = study_tables.extended_stay_table(spark, sf001).toPandas()
+    assert len(found) == len(found.drop_duplicates())
+    scores = hospital.sapsii_score(spark, sf001).toPandas()[["icustay_id", "sapsii"]].merge(
+        hospital.sofa_score(spark, sf001).toPandas()[["icustay_id", "sofa"]])
+    parts = (tables("icustays").merge(scores).merge(tables("services")[["hadm_id", "prev_service", "curr_service"]], on="hadm_id")
+             .merge(tables("diagnoses_icd")[["hadm_id", "icd9_code"]], on="hadm_id"))
+    adults = study_tables.admission_measures(spark, sf001, "inner").select("hadm_id").toPandas()
+    keys = ["hadm_id", "first_careunit", "last_careunit", "los", "sapsii", "sofa", "prev_service", "curr_service", "icd9_code"]
+    expected = parts.merge(adults)[keys].drop_duplicates()
+    assert sorted(map(str, found[keys].to_numpy().tolist())) == sorted(map(str, expected.to_numpy().tolist()))
+
+
+def test_readmission_study_table(spark, sf001, tables):
+    notes = hospital.note_cohort(spark, sf001).toPandas().drop_duplicates("row_id")
+    notes = notes[notes["text"].notna()].sort_values("row_id").drop_duplicates("text", keep="last")
+    stays = notes.drop_duplicates("hadm_id").sort_values(["subject_id", "admittime", "hadm_id"])
+    gap = (stays.groupby("subject_id")["admittime"].shift(-1) - stays["dischtime"]).dt.total_seconds() / 3600
+    stays["target"] = ((gap.round(2) <= 720) & (gap.round(2) != 0)).astype(int)
+    stays["agecat"] = pd.cut(stays["age"], [18, 45, 65, 85, 999], right=False, labels=["18-44", "45-64", "65-84", "85+"]).astype(str)
+    found = study_tables.readmission_study_table(spark, sf001).toPandas()
+    order = ["hadm_id", "subject_id", "agecat", "target"]
+    assert sorted(found[order].itertuples(index=False, name=None)) == sorted(stays[order].itertuples(index=False, name=None))
+    whole = {r.hadm_id: " ".join(r.tokens) for r in study_tables.root_words(
+        notes_of(spark, notes), spark.read.parquet(f"{sf001}/word_lists.parquet")).collect()}
+    assert dict(zip(found["hadm_id"], found["clean"])) == whole
+
+
+def notes_of(spark, notes):
+    """The notes of each admission joined by length and cleaned."""
+    notes = notes.assign(size=-notes["text"].str.len()).sort_values(["size", "row_id"])
+    joined = notes.groupby("hadm_id")["text"].apply("\n\n".join).reset_index()
+    return spark.createDataFrame(joined).select("hadm_id", scrub("text").alias("text"))
+
+
+def test_heavy_stripping_of_made_up_notes(spark, tmp_path):
+    # Notes and word lists are made up for the test.
+    note = "Name:  [**Known\nname**] Admission date: [**2100-1-1**]\nThe PATIENT'S follow-up: Café visits, 2 runs_x [** open"
+    rows = [(1, 1, 7, "Discharge summary", None, note), (2, 1, 8, "Discharge summary", None, "The, the.")]
+    notes = spark.createDataFrame(rows, "row_id long, subject_id long, hadm_id long, category string, iserror string, text string")
+    notes.write.parquet(str(tmp_path / "noteevents.parquet"))
+    words = [(1, "lexicon", "Visits", None), (2, "lexicon", "visits", "vis-it"), (3, "lexicon", "visits", "other"), (4, "lexicon", "visit", "go"),
+             (5, "lexicon", "the", "kept"), (6, "lexicon", "open", "The"), (7, "general", "THE", None), (8, "study", "cafe", None)]
+    spark.createDataFrame(words, "line_no int, list_name string, word string, root string").write.parquet(str(tmp_path / "word_lists.parquet"))
+    found = {r.hadm_id: r.text for r in study_tables.strip_headers_heavy(spark, str(tmp_path)).collect()}
+    assert found == {7: "patients followup cafe visit 2 runs_x", 8: ""}

@@ -244,30 +244,27 @@ VASOPRESSORS = {
 }
 
 
-def vasopressor_rates(icustays: DataFrame, rates: DataFrame, weights: DataFrame,
-                      rate_col: str = "valuenum", time_col: str = "charttime") -> DataFrame:
+def vasopressor_rates(icustays: DataFrame, sources: list[DataFrame], weights: DataFrame) -> DataFrame:
     """First-day maximum rate of four vasopressors per ICU stay.
 
-    `rates` holds (icustay_id, itemid, time, rate) rows, e.g. chart or input
-    events. Carevue items charted per minute are divided by the stay weight;
-    the carevue maximum wins over the metavision one when both exist.
+    Each source holds (icustay_id, itemid, time, rate) rows of one charting system.
+    For each drug, the first source with a rate counts. Rates charted per minute
+    are divided by the stay's weight.
     """
-    all_items = sorted({i for v in VASOPRESSORS.values() for k in ("cv", "mv") for i in v[k]})
-    ev = rates.filter(F.col("itemid").isin(all_items) & F.col(rate_col).isNotNull()).select(
-        "row_id", "icustay_id", "itemid", F.col(time_col).alias("charttime"), F.col(rate_col).alias("valuenum"))
-    win = events_in_window(icustays, ev, before_hours=0, after_hours=24, cols=("itemid", "charttime", "valuenum"))
-    win = win.join(weights, "icustay_id", "left")
-    aggs = []
-    for name, spec in VASOPRESSORS.items():
-        rate = F.col("valuenum")
-        if spec["per_weight"]:
-            rate = F.when(F.col("itemid").isin(list(spec["per_weight"])),
-                          F.try_divide(F.col("valuenum"), F.col("weight_kg"))).otherwise(rate)
-        cv = F.max(F.when(F.col("itemid").isin(list(spec["cv"])), rate))
-        mv = F.max(F.when(F.col("itemid").isin(list(spec["mv"])), rate))
-        aggs.append(F.coalesce(cv, mv).alias(f"rate_{name}"))
-    per = win.groupBy("icustay_id").agg(*aggs)
-    return icustays.select("icustay_id").join(per, "icustay_id", "left")
+    stays = icustays.select("icustay_id", "intime")
+    items = sorted({item for spec in VASOPRESSORS.values() for kind in ("cv", "mv") for item in spec[kind]})
+    per_minute = [item for spec in VASOPRESSORS.values() for item in spec["per_weight"]]
+    out = stays.select("icustay_id")
+    for number, source in enumerate(sources):
+        given = source.where(F.col("itemid").isin(items) & F.col("rate").isNotNull()).join(stays, "icustay_id")
+        given = given.where(F.col("time").between(F.col("intime"), shift_hours("intime", 24))).join(weights, "icustay_id", "left")
+        rate = F.when(F.col("itemid").isin(per_minute), F.try_divide("rate", "weight_kg")).otherwise(F.col("rate"))
+        highest = given.groupBy("icustay_id").agg(*(
+            F.max(F.when(F.col("itemid").isin(*spec["cv"], *spec["mv"]), rate)).alias(f"{name}_{number}")
+            for name, spec in VASOPRESSORS.items()))
+        out = out.join(highest, "icustay_id", "left")
+    return out.select("icustay_id", *(F.coalesce(*(f"{name}_{number}" for number in range(len(sources)))).alias(f"rate_{name}")
+                                      for name in VASOPRESSORS))
 
 
 def interpolate_series(points: DataFrame, key: str, order: list[str], value: str, out: str = "value") -> DataFrame:

@@ -51,6 +51,14 @@ def quantile_edges(df: DataFrame, col: str, probs=(0.25, 0.5, 0.75)) -> DataFram
     return quantiles(df, col, probs).select(F.col("quantiles").alias("edges"))
 
 
+def band(col: str, lower: tuple[int, ...]):
+    """Labelled whole-number bands that include their lower end: '18-44', ..., '85+'; null below the first."""
+    out = F.when(F.col(col) >= lower[-1], f"{lower[-1]}+")
+    for low, above in reversed(list(zip(lower, lower[1:]))):
+        out = out.when(F.col(col) >= low, f"{low}-{above - 1}")
+    return out
+
+
 def bin_label(name: str, edges_col: str = "edges", bin_col: str = "bin"):
     """Readable label of a right-closed bin: 'x <= e1', 'e1 < x <= e2', ..., 'x > eN' (2 decimals)."""
     e = F.col(edges_col)

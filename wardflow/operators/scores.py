@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -86,67 +87,66 @@ def admission_class(admissions: DataFrame, services: DataFrame) -> DataFrame:
     return j.select("hadm_id", "first_service", cls.alias("admission_class"))
 
 
-# First-day inputs of the severity scores.
-FIRST_DAY_VITALS = (
-    Measure("heartrate", (211, 220045), 0, 300, ("min", "max")),
-    Measure("sysbp", (51, 442, 455, 6701, 220050, 220179), 0, 400, ("min", "max")),
+# First-day inputs of the severity scores: vital signs within the bounds of the
+# admission summaries, other charted and laboratory values as they are.
+_VITALS = {m.name: m for m in ev.VITAL_MEASURES}
+FIRST_DAY_CHART = (
+    *(replace(_VITALS[name], outputs=("min", "max")) for name in ("heartrate", "sysbp", "tempc")),
     Measure("meanbp", (456, 220181), 0, 300, ("min",)),
-    Measure("tempc", (676, 223762), 10, 50, ("min", "max"),
-            converted={678: (70, 120, 1 / 1.8, -32.0), 223761: (70, 120, 1 / 1.8, -32.0)}),
+    Measure("gcs", (198,), outputs=("min",)),
 )
-FIRST_DAY_GCS = (Measure("gcs", (198,), 0, 16, ("min",)),)
 FIRST_DAY_LABS = (
-    Measure("bun", (51006,), 0, 300, ("min", "max")),
-    Measure("wbc", (51301,), 0, 1000, ("min", "max")),
-    Measure("potassium", (50971,), 0, 30, ("min", "max")),
-    Measure("sodium", (50983,), 0, 200, ("min", "max")),
-    Measure("bicarbonate", (50882,), 0, 10000, ("min", "max")),
-    Measure("bilirubin", (50885,), 0, 150, ("min", "max")),
-    Measure("creatinine", (50912,), 0, 150, ("max",)),
-    Measure("platelet", (51265,), 0, 10000, ("min",)),
+    *(Measure(name, (item,), outputs=("min", "max")) for name, item in (
+        ("bun", 51006), ("wbc", 51301), ("potassium", 50971), ("sodium", 50983), ("bicarbonate", 50882), ("bilirubin", 50885))),
+    Measure("creatinine", (50912,), outputs=("max",)),
+    Measure("platelet", (51265,), outputs=("min",)),
 )
-PO2_ITEM = 50821
-FIO2_ITEMS = (223835, 3420, 3422, 190)
 
 
-def first_day_inputs(icustays: DataFrame, chartevents: DataFrame, labevents: DataFrame,
-                     outputevents: DataFrame) -> DataFrame:
-    """Per ICU stay first-day vitals, coma scale, labs, urine and oxygenation.
+def first_day(icustays: DataFrame, chartevents: DataFrame, labevents: DataFrame, outputevents: DataFrame) -> DataFrame:
+    """One row per ICU stay: vital signs, coma scale, laboratory values and urine of its first day.
 
-    Chart and output events join on icustay_id within [intime, intime + 1 day];
-    labs, which carry no ICU stay, join on hadm_id within [intime − 6 h,
-    intime + 1 day]. The PaO2/FiO2 ratio pairs each arterial PO2 with the
-    highest FiO2 charted in the four hours before it.
+    The day runs from ICU entry to 24 hours later, both ends included. Chart and
+    output events belong to a stay by icustay_id, laboratory events by hadm_id.
+    Each event table is read once. Only minima and maxima are taken of charted and
+    laboratory values, so copies of rows change nothing.
     """
     stays = icustays.select("icustay_id", "hadm_id", "intime")
-    chart = chartevents.filter(ev.measure_filter(FIRST_DAY_VITALS + FIRST_DAY_GCS) & ev.not_error())
-    cw = ev.events_in_window(stays, chart, before_hours=0, after_hours=24)
-    vitals = ev.summarise(cw, ["icustay_id"], FIRST_DAY_VITALS + FIRST_DAY_GCS, mean_digits=None)
-
-    labs = ev.distinct_events(labevents.filter(ev.measure_filter(FIRST_DAY_LABS + (Measure("po2", (PO2_ITEM,)),))
-                                               & F.col("hadm_id").isNotNull()),
-                              ["hadm_id", "itemid", "charttime", "valuenum"])
-    s = stays.select(F.col("hadm_id").alias("_h"), "icustay_id", "intime")
-    lw = labs.join(s, (labs["hadm_id"] == s["_h"]) & (labs["charttime"] >= shift_hours(s["intime"], -6))
-                   & (labs["charttime"] <= shift_hours(s["intime"], 24)), "inner")
-    lab_sum = ev.summarise(lw, ["icustay_id"], FIRST_DAY_LABS, mean_digits=None)
-
-    out = (outputevents.filter(F.col("itemid").isin(list(ev.URINE_ITEMS)) & ev.not_error("iserror"))
-           .select("row_id", "icustay_id", "itemid", "charttime", F.col("value").alias("valuenum")))
-    ow = ev.events_in_window(stays, out, before_hours=0, after_hours=24)
-    urine = ow.groupBy("icustay_id").agg(F.sum("valuenum").alias("urineoutput"))
-
-    po2 = lw.filter(F.col("itemid") == PO2_ITEM).select("icustay_id", "charttime", F.col("valuenum").alias("po2"))
-    fio2 = (chartevents.filter(F.col("itemid").isin(list(FIO2_ITEMS)) & F.col("valuenum").isNotNull()
-                               & (F.col("valuenum") > 0) & F.col("icustay_id").isNotNull())
-            .select("icustay_id", F.col("charttime").alias("_ft"),
-                    F.when(F.col("valuenum") > 1, F.col("valuenum") / 100).otherwise(F.col("valuenum")).alias("fio2")))
-    pf = (po2.join(fio2, (po2["icustay_id"] == fio2["icustay_id"]) & (fio2["_ft"] <= po2["charttime"])
-                   & (fio2["_ft"] >= shift_hours(po2["charttime"], -4)), "left")
-          .groupBy(po2["icustay_id"], po2["charttime"], po2["po2"]).agg(F.max("fio2").alias("fio2"))
-          .select("icustay_id", "charttime", F.try_divide(F.col("po2"), F.col("fio2")).alias("pao2fio2")))
-    return (stays.join(vitals, "icustay_id", "left").join(lab_sum, "icustay_id", "left")
-            .join(urine, "icustay_id", "left")), pf
+
+    def within(events: DataFrame, key: str) -> DataFrame:
+        rows = events.join(stays.select(key, *({"icustay_id", "intime"} - {key})), key)
+        return rows.where(F.col("charttime").between(F.col("intime"), shift_hours("intime", 24)))
+
+    chart = chartevents.where(ev.measure_filter(FIRST_DAY_CHART) & ev.not_error()).select("icustay_id", "charttime", "itemid", "valuenum")
+    labs = labevents.where(ev.measure_filter(FIRST_DAY_LABS)).select("hadm_id", "charttime", "itemid", "valuenum")
+    urine = (outputevents.where(F.col("itemid").isin(*ev.URINE_ITEMS) & ev.not_error("iserror"))
+             .select("icustay_id", "charttime", "value"))
+    return (stays.select("icustay_id")
+            .join(ev.summarise(within(chart, "icustay_id"), ["icustay_id"], FIRST_DAY_CHART), "icustay_id", "left")
+            .join(ev.summarise(within(labs, "hadm_id"), ["icustay_id"], FIRST_DAY_LABS), "icustay_id", "left")
+            .join(within(urine, "icustay_id").groupBy("icustay_id").agg(F.sum("value").alias("urineoutput")), "icustay_id", "left"))
+
+
+def worst_oxygenation(icustays: DataFrame, derived: DataFrame, chartevents: DataFrame) -> DataFrame:
+    """Lowest first-day PaO2/FiO2 ratio per ICU stay: ventilated, not ventilated, and on any support.
+
+    `derived` holds blood gases and ventilation intervals by `kind`; breathing
+    support is ventilation or a CPAP episode of the first day.
+    """
+    stays = icustays.select("icustay_id", "intime").dropDuplicates(["icustay_id"])
+    derived = derived.where("icustay_id is not null")
+    gases = (derived.where("kind = 'blood gas' and value is not null").select("icustay_id", "charttime", "value").distinct()
+             .withColumn("row_id", F.struct("icustay_id", "charttime", "value")))
+    devices = chartevents.where(ev.not_error() & F.col("itemid").isin(*ev.CPAP_DEVICE_ITEMS))
+    charted = devices.join(stays, "icustay_id").where(F.col("charttime").between(F.col("intime"), shift_hours("intime", 24)))
+    on_cpap = ev.flag_in_interval(gases, ev.cpap_episodes(charted)).select("row_id", F.col("inside").alias("cpap"))
+    ventilated = ev.flag_in_interval(gases, derived.where("kind = 'ventilation'"))
+    flagged = ventilated.join(on_cpap, "row_id").select("icustay_id", "row_id.value", "inside", "cpap")
+    lowest = flagged.groupBy("icustay_id").agg(
+        F.min(F.when(F.col("inside"), F.col("value"))).alias("vent_min"),
+        F.min(F.when(~F.col("inside"), F.col("value"))).alias("novent_min"),
+        F.min(F.when(F.col("inside") | F.col("cpap"), F.col("value"))).alias("support_min"))
+    return stays.select("icustay_id").join(lowest, "icustay_id", "left")
 
 
 # SAPS II components scored by cut points.
@@ -185,37 +185,22 @@ def has_disease(name: str) -> Column:
     return reduce(lambda a, b: a | b, found)
 
 
-def _reading_key():
-    """A deterministic id for a blood-gas reading, stable under recomputation."""
-    return F.sha2(F.concat_ws("|", "icustay_id", F.col("charttime").cast("string"),
-                              F.col("pao2fio2").cast("string")), 256)
-
-
-def sapsii(icustays: DataFrame, admissions: DataFrame, patients: DataFrame, chartevents: DataFrame,
-           labevents: DataFrame, outputevents: DataFrame, diagnoses: DataFrame, services: DataFrame,
-           ventilation: DataFrame | None = None) -> DataFrame:
+def sapsii(inputs: DataFrame, oxygenation: DataFrame, icustays: DataFrame, admissions: DataFrame, patients: DataFrame,
+           diagnoses: DataFrame, services: DataFrame) -> DataFrame:
     """SAPS II per ICU stay: 15 components, total (missing components add 0) and death probability.
 
-    Support for the PaO2/FiO2 component is a ventilation interval (when given)
-    or a CPAP episode.
+    `inputs` comes from `first_day`, `oxygenation` from `worst_oxygenation`; its
+    ratios count on breathing support of any kind.
     """
-    inputs, pf = first_day_inputs(icustays, chartevents, labevents, outputevents)
-    episodes = ev.cpap_episodes(chartevents)
-    if ventilation is not None:
-        episodes = episodes.unionByName(ventilation.select("icustay_id", "starttime", "endtime"))
-    pts = pf.withColumn("row_id", _reading_key())
-    on_support = ev.flag_in_interval(pts, episodes).filter("inside").select("row_id")
-    vent_min = (pts.join(on_support, "row_id", "left_semi").groupBy("icustay_id")
-                .agg(F.min("pao2fio2").alias("pao2fio2_vent_min")))
     comorb = diagnoses.groupBy("hadm_id").agg(*[
         F.max(F.when(has_disease(name), points)).alias(name) for name, points in DISEASE_POINTS.items()])
     cls = admission_class(admissions, services).select("hadm_id", "admission_class")
-    age = (icustays.select("icustay_id", "subject_id", "intime")
+    age = (icustays.select("icustay_id", "hadm_id", "subject_id", "intime")
            .join(patients.select("subject_id", "dob"), "subject_id", "left")
-           .select("icustay_id", calendar_years("dob", "intime").alias("age")))
-    base = (inputs.join(age, "icustay_id", "left").join(vent_min, "icustay_id", "left")
-            .join(comorb, "hadm_id", "left").join(cls, "hadm_id", "left"))
-    return sapsii_from_inputs(base)
+           .select("icustay_id", "hadm_id", calendar_years("dob", "intime").alias("age")))
+    ratios = oxygenation.select("icustay_id", F.col("support_min").alias("pao2fio2_vent_min"))
+    return sapsii_from_inputs(inputs.join(age, "icustay_id").join(ratios, "icustay_id", "left")
+                              .join(comorb, "hadm_id", "left").join(cls, "hadm_id", "left"))
 
 
 def sapsii_from_inputs(df: DataFrame) -> DataFrame:
@@ -252,23 +237,11 @@ def sofa_from_inputs(df: DataFrame) -> DataFrame:
     return out.withColumn("sofa", total.cast("int"))
 
 
-def sofa(icustays: DataFrame, chartevents: DataFrame, labevents: DataFrame, outputevents: DataFrame,
-         rates: DataFrame | None = None, ventilation: DataFrame | None = None) -> DataFrame:
+def sofa(inputs: DataFrame, oxygenation: DataFrame, rates: DataFrame) -> DataFrame:
     """SOFA per ICU stay: six organ scores of 0 to 4 and their sum (missing organs add 0).
 
-    `rates` are vasopressor events (defaults to chart events); `ventilation`
-    intervals split the oxygenation ratio into ventilated and not.
+    `inputs` comes from `first_day`, `oxygenation` from `worst_oxygenation` and
+    `rates` from `events.vasopressor_rates`.
     """
-    inputs, pf = first_day_inputs(icustays, chartevents, labevents, outputevents)
-    weights = ev.stay_weight(icustays, chartevents)
-    vaso = ev.vasopressor_rates(icustays, rates if rates is not None else chartevents, weights)
-    pts = pf.withColumn("row_id", _reading_key())
-    if ventilation is not None:
-        flagged = ev.flag_in_interval(pts, ventilation).select("row_id", "inside")
-    else:
-        flagged = pts.select("row_id", F.lit(False).alias("inside"))
-    ratios = (pts.join(flagged, "row_id").groupBy("icustay_id").agg(
-        F.min(F.when(F.col("inside"), F.col("pao2fio2"))).alias("pao2fio2_vent_min"),
-        F.min(F.when(~F.col("inside"), F.col("pao2fio2"))).alias("pao2fio2_novent_min")))
-    base = inputs.join(vaso, "icustay_id", "left").join(ratios, "icustay_id", "left")
-    return sofa_from_inputs(base)
+    ratios = oxygenation.select("icustay_id", F.col("vent_min").alias("pao2fio2_vent_min"), F.col("novent_min").alias("pao2fio2_novent_min"))
+    return sofa_from_inputs(inputs.join(ratios, "icustay_id", "left").join(rates, "icustay_id", "left"))

@@ -348,10 +348,17 @@ SELECT s.icustay_id, w.weight_kg FROM icustays s LEFT JOIN w ON s.icustay_id = w
 
 
 def vasopressor_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First-day vasopressor maxima from the drug items charted in chart events."""
+    """First-day vasopressor maxima from the drug input of both charting systems, the older one first.
+
+    Stays without a charted weight take it from their echocardiograms. Orders
+    marked as rewritten, or without a status, were not given.
+    """
     t = Tables(spark, tables_dir)
-    weights = events.stay_weight(t.icustays, t.chartevents)
-    return events.vasopressor_rates(t.icustays, t.chartevents, weights)
+    echo = t.derived_events.where("kind = 'echo weight'").select("hadm_id", "charttime", F.col("value").alias("weight"))
+    older = t.inputevents_cv.select("icustay_id", "itemid", F.col("charttime").alias("time"), "rate")
+    newer = t.inputevents_mv.where("statusdescription != 'Rewritten'").select(
+        "icustay_id", "itemid", F.col("starttime").alias("time"), "rate")
+    return events.vasopressor_rates(t.icustays, [older, newer], events.stay_weight(t.icustays, t.chartevents, echo))
 
 
 def interpolate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,15 +410,56 @@ FROM admissions a LEFT JOIN f ON a.hadm_id = f.hadm_id AND f.rn = 1
 """
 
 
-def sapsii_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_day_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return scores.first_day(t.icustays, t.chartevents, t.labevents, t.outputevents)
+
+
+def _first_day_sql() -> str:
+    chart = {
+        "heartrate": "CASE WHEN itemid IN (211, 220045) AND valuenum > 0 AND valuenum < 300 THEN valuenum END",
+        "sysbp": "CASE WHEN itemid IN (51, 442, 455, 6701, 220050, 220179) AND valuenum > 0 AND valuenum < 400 THEN valuenum END",
+        "tempc": "CASE WHEN itemid IN (678, 223761) AND valuenum > 70 AND valuenum < 120 THEN (valuenum - 32) / 1.8 "
+                 "WHEN itemid IN (676, 223762) AND valuenum > 10 AND valuenum < 50 THEN valuenum END",
+    }
+    labs = {"bun": 51006, "wbc": 51301, "potassium": 50971, "sodium": 50983, "bicarbonate": 50882, "bilirubin": 50885}
+    day = "charttime BETWEEN intime AND intime + INTERVAL 1 DAY"
+    ends = [f"{f}({v}) AS {name}_{f}" for name, v in chart.items() for f in ("min", "max")]
+    lab_ends = [f"{f}(valuenum) FILTER (itemid = {item}) AS {name}_{f}" for name, item in labs.items() for f in ("min", "max")]
+    return f"""
+WITH c AS (SELECT icustay_id, {", ".join(ends)},
+    min(valuenum) FILTER (itemid IN (456, 220181) AND valuenum > 0 AND valuenum < 300) AS meanbp_min,
+    min(valuenum) FILTER (itemid = 198) AS gcs_min
+  FROM icustays JOIN chartevents e USING (icustay_id) WHERE {day} AND (error IS NULL OR error <> 1) GROUP BY icustay_id),
+l AS (SELECT icustay_id, {", ".join(lab_ends)}, max(valuenum) FILTER (itemid = 50912) AS creatinine_max,
+    min(valuenum) FILTER (itemid = 51265) AS platelet_min
+  FROM icustays JOIN labevents USING (hadm_id) WHERE {day} GROUP BY icustay_id),
+u AS (SELECT icustay_id, sum(value) AS urineoutput FROM icustays JOIN outputevents USING (icustay_id)
+  WHERE {day} AND itemid IN (40055, 226559) AND (iserror IS NULL OR iserror <> 1) GROUP BY icustay_id)
+SELECT icustay_id, c.* EXCLUDE (icustay_id), l.* EXCLUDE (icustay_id), urineoutput
+FROM icustays LEFT JOIN c USING (icustay_id) LEFT JOIN l USING (icustay_id) LEFT JOIN u USING (icustay_id)
+"""
+
+
+FIRST_DAY_TABLE_SQL = _first_day_sql()
+
+
+def severity_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """First-day summaries and oxygenation, saved once for the scores that share them."""
     t = Tables(spark, tables_dir)
-    return scores.sapsii(t.icustays, t.admissions, t.patients, t.chartevents, t.labevents, t.outputevents,
-                         t.diagnoses_icd, t.services)
+    root = work_dir(spark, "severity_inputs")
+    return (sinks.materialize(first_day_table(spark, tables_dir), f"{root}/first_day"),
+            sinks.materialize(scores.worst_oxygenation(t.icustays, t.derived_events, t.chartevents), f"{root}/oxygenation"))
 
 
-def sofa_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sapsii_score(spark: SparkSession, tables_dir: str, inputs: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return scores.sofa(t.icustays, t.chartevents, t.labevents, t.outputevents)
+    inputs = inputs or severity_inputs(spark, tables_dir)
+    return scores.sapsii(*inputs, t.icustays, t.admissions, t.patients, t.diagnoses_icd, t.services)
+
+
+def sofa_score(spark: SparkSession, tables_dir: str, inputs: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    return scores.sofa(*(inputs or severity_inputs(spark, tables_dir)), vasopressor_rates(spark, tables_dir))
 
 
 def stay_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -433,10 +481,9 @@ def stay_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | None
     icu = scores.first_per_key(t.icustays.select("hadm_id", "intime", "icustay_id", "first_careunit", "los"),
                                "hadm_id", ["intime", "icustay_id"]).select(
         "hadm_id", "first_careunit", F.col("los").alias("icu_los"))
-    sev = (scores.sapsii(t.icustays, adm, t.patients, t.chartevents, t.labevents, t.outputevents,
-                         t.diagnoses_icd, t.services).select("icustay_id", "hadm_id", "sapsii")
-           .join(scores.sofa(t.icustays, t.chartevents, t.labevents, t.outputevents).select("icustay_id", "sofa"),
-                 "icustay_id", "left")
+    inputs = severity_inputs(spark, tables_dir)
+    sev = (sapsii_score(spark, tables_dir, inputs).select("icustay_id", "hadm_id", "sapsii")
+           .join(sofa_score(spark, tables_dir, inputs).select("icustay_id", "sofa"), "icustay_id", "left")
            .groupBy("hadm_id").agg(F.max("sapsii").alias("sapsii"), F.max("sofa").alias("sofa")))
     primary = (t.diagnoses_icd.filter(F.col("seq_num") == 1).groupBy("hadm_id")
                .agg(F.min("icd9_code").alias("primary_icd9")))
@@ -571,6 +618,7 @@ REFERENCE_SQL = {
     "events_in_window": EVENTS_IN_WINDOW_SQL,
     "flag_in_interval": FLAG_IN_INTERVAL_SQL,
     "cpap_episodes": CPAP_EPISODES_SQL,
+    "first_day_table": FIRST_DAY_TABLE_SQL,
     "lab_summary": LAB_SUMMARY_SQL,
     "vital_summary": VITAL_SUMMARY_SQL,
     "urine_summary": URINE_SUMMARY_SQL,

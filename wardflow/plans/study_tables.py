@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from wardflow.functions import text as tx
-from wardflow.functions.time import age_years, shift_hours
-from wardflow.operators import cohort, events as ev, gaps, labels
+from wardflow.functions.time import age_years
+from wardflow.operators import cohort, events as ev, features, gaps, labels, notes, scores
 from wardflow.operators.cohort import DISCHARGE
 from wardflow.plans import hospital
 from wardflow.plans.notes import merged
@@ -28,7 +28,7 @@ def cohort_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     admissions = read_table(spark, tables_dir, "admissions").select("hadm_id", "admittime", "deathtime").dropDuplicates(["hadm_id"])
     patients = read_table(spark, tables_dir, "patients").select("subject_id", "dob").dropDuplicates(["subject_id"])
     stays = read_table(spark, tables_dir, "icustays").select("hadm_id", F.lit(True).alias("in_icu")).distinct()
-    notes = (read_table(spark, tables_dir, "noteevents")
+    seen = (read_table(spark, tables_dir, "noteevents")
              .select("row_id", "subject_id", "hadm_id", "category", "iserror", F.sha2("text", 256).alias("text_key"))
              .join(admissions, "hadm_id", "left").join(patients, "subject_id", "left").join(stays, "hadm_id", "left"))
     rules = [F.col("category") == DISCHARGE, age_years("dob", "admittime") > 18, F.col("in_icu"),
@@ -36,19 +36,19 @@ def cohort_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     passed = F.lit(len(rules))
     for step, rule in reversed(list(enumerate(rules))):
         passed = F.when(F.coalesce(rule, F.lit(False)), passed).otherwise(step)
-    notes = notes.select("row_id", "subject_id", "hadm_id", "text_key", passed.alias("passed"))
-    last = (notes.where((F.col("passed") == len(rules)) & F.col("text_key").isNotNull())
+    seen = seen.select("row_id", "subject_id", "hadm_id", "text_key", passed.alias("passed"))
+    last = (seen.where((F.col("passed") == len(rules)) & F.col("text_key").isNotNull())
             .groupBy("text_key").agg(F.max(F.struct("row_id", "subject_id", "hadm_id")).alias("kept"))
             .select("kept.*", F.lit(len(FLOW_STEPS)).alias("passed")))
-    notes = notes.drop("text_key").unionByName(last)
+    seen = seen.drop("text_key").unionByName(last)
 
     def left(rows: DataFrame, name: str, steps: range) -> DataFrame:
         return rows.agg(F.array(*(F.count_if(F.col("passed") >= step) for step in steps)).alias(name))
 
-    counts = left(notes.where(F.col("passed") < len(FLOW_STEPS)), "before", range(1, len(FLOW_STEPS)))
+    counts = left(seen.where(F.col("passed") < len(FLOW_STEPS)), "before", range(1, len(FLOW_STEPS)))
     counts = counts.crossJoin(left(last, "distinct", range(len(FLOW_STEPS), len(FLOW_STEPS) + 1)))
     for name, key in (("admissions", "hadm_id"), ("patients", "subject_id")):
-        best = notes.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("passed").alias("passed"))
+        best = seen.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("passed").alias("passed"))
         counts = counts.crossJoin(left(best, name, range(1, len(FLOW_STEPS) + 1)))
     rows = counts.select(F.explode(F.arrays_zip(
         F.sequence(F.lit(1), F.lit(len(FLOW_STEPS))).alias("step"), F.array(*map(F.lit, FLOW_STEPS)).alias("rule"),
@@ -57,22 +57,8 @@ def cohort_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def worst_oxygenation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lowest first-day PaO2/FiO2 ratio per ICU stay: ventilated, not ventilated, and on any support."""
-    stays = read_table(spark, tables_dir, "icustays").select("icustay_id", "intime").dropDuplicates(["icustay_id"])
-    derived = read_table(spark, tables_dir, "derived_events").where("icustay_id is not null")
-    gases = (derived.where("kind = 'blood gas' and value is not null").select("icustay_id", "charttime", "value").distinct()
-             .withColumn("row_id", F.struct("icustay_id", "charttime", "value")))
-    devices = read_table(spark, tables_dir, "chartevents").where(ev.not_error() & F.col("itemid").isin(*ev.CPAP_DEVICE_ITEMS))
-    first_day = devices.join(stays, "icustay_id").where(
-        (F.col("charttime") >= F.col("intime")) & (F.col("charttime") <= shift_hours("intime", 24)))
-    on_cpap = ev.flag_in_interval(gases, ev.cpap_episodes(first_day)).select("row_id", F.col("inside").alias("cpap"))
-    ventilated = ev.flag_in_interval(gases, derived.where("kind = 'ventilation'"))
-    flagged = ventilated.join(on_cpap, "row_id").select("icustay_id", "row_id.value", "inside", "cpap")
-    lowest = flagged.groupBy("icustay_id").agg(
-        F.min(F.when(F.col("inside"), F.col("value"))).alias("vent_min"),
-        F.min(F.when(~F.col("inside"), F.col("value"))).alias("novent_min"),
-        F.min(F.when(F.col("inside") | F.col("cpap"), F.col("value"))).alias("support_min"))
-    return stays.select("icustay_id").join(lowest, "icustay_id", "left")
+    t = Tables(spark, tables_dir)
+    return scores.worst_oxygenation(t.icustays, t.derived_events, t.chartevents)
 
 
 def flatten_sequences(spark: SparkSession, tables_dir: str, steps: int = 5) -> DataFrame:
@@ -93,22 +79,64 @@ def flatten_sequences(spark: SparkSession, tables_dir: str, steps: int = 5) -> D
         for name in SEQUENCE_MEASURES for back in range(steps - 1, -1, -1)))
 
 
+def _reduced(words: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each row's `word` as its root, where the lexicon has one."""
+    return words.join(roots, "word", "left").withColumn("word", F.coalesce("root", "word")).drop("root")
+
+
+def _regrouped(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """(hadm_id, tokens): the words of each document in their places; no words give an empty list."""
+    kept = words.groupBy("hadm_id").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("kept"))
+    return docs.select("hadm_id").join(kept, "hadm_id", "left").select(
+        "hadm_id", F.coalesce(F.col("kept.word"), F.array().cast("array<string>")).alias("tokens"))
+
+
+def root_words(docs: DataFrame, word_lists: DataFrame) -> DataFrame:
+    """(hadm_id, tokens): normalised texts as root words of the lexicon, without the words of any stop word list."""
+    lists = word_lists.select("line_no", "list_name", tx.normalize_text("word").alias("word"), tx.normalize_text("root").alias("root"))
+    roots = (lists.where("list_name = 'lexicon' and word != '' and root != '' and not contains(word, ' ') and not contains(root, ' ')")
+             .groupBy("word").agg(F.min_by("root", "line_no").alias("root")))
+    stops = _reduced(lists.where("list_name != 'lexicon'").select(F.explode(F.split("word", " ")).alias("word")), roots).distinct()
+    words = docs.select("hadm_id", F.posexplode(tx.tokens(tx.normalize_text("text"))).alias("place", "word"))
+    return _regrouped(docs, _reduced(words, roots).join(stops, "word", "left_anti"))
+
+
 def reduce_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discharge text as root words of the lexicon, without the words of any stop word list."""
+    return root_words(merged(spark, tables_dir).select("hadm_id", "text"), read_table(spark, tables_dir, "word_lists"))
+
+
+def strip_headers_heavy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discharge text without masked spans, header labels, punctuation and general stop words, as root words."""
     lists = read_table(spark, tables_dir, "word_lists").select(
-        "line_no", "list_name", tx.normalize_text("word").alias("word"), tx.normalize_text("root").alias("root"))
-    roots = (lists.where("list_name = 'lexicon' and word != '' and root != '' and not contains(word, ' ') and not contains(root, ' ')")
-             .groupBy("word").agg(F.min_by("root", "line_no").alias("root")))
+        "line_no", "list_name", tx.strip_signs("word").alias("word"), tx.strip_signs("root").alias("root"))
+    roots = lists.where("list_name = 'lexicon' and root is not null").groupBy("word").agg(F.min_by("root", "line_no").alias("root"))
+    stops = lists.where("list_name = 'general'").select("word").distinct()
+    docs = merged(spark, tables_dir).select("hadm_id", tx.strip_signs(tx.strip_headers("text", tx.PERSONAL_LABELS)).alias("text"))
+    words = docs.select("hadm_id", F.posexplode(F.split("text", r"(?U)\s+")).alias("place", "word")).where("word != ''")
+    kept = _reduced(words.join(stops, "word", "left_anti"), roots).join(stops, "word", "left_anti")
+    return _regrouped(docs, kept).select("hadm_id", F.array_join("tokens", " ").alias("text"))
 
-    def reduced(words: DataFrame) -> DataFrame:
-        return words.join(roots, "word", "left").withColumn("word", F.coalesce("root", "word")).drop("root")
 
-    stops = reduced(lists.where("list_name != 'lexicon'").select(F.explode(F.split("word", " ")).alias("word"))).distinct()
-    docs = merged(spark, tables_dir).select("hadm_id", tx.tokens(tx.normalize_text("text")).alias("tokens"))
-    kept = (reduced(docs.select("hadm_id", F.posexplode("tokens").alias("place", "word"))).join(stops, "word", "left_anti")
-            .groupBy("hadm_id").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("kept")))
-    return docs.select("hadm_id").join(kept, "hadm_id", "left").select(
-        "hadm_id", F.coalesce(F.col("kept.word"), F.array().cast("array<string>")).alias("tokens"))
+def readmission_study_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The readmission study's table: a row per adult, surviving ICU admission that keeps a note.
+
+    Of equal notes only the last counts, and only admissions with a note left
+    count as readmissions. The table is saved at `path` or in a new folder below
+    the checkpoint root.
+    """
+    t = Tables(spark, tables_dir)
+    found = cohort.note_cohort(t.noteevents, t.patients, t.admissions, t.icustays).dropDuplicates(["row_id"])
+    kept = materialize(found.join(notes.dedup_exact_text(found).select("row_id"), "row_id", "left_semi"),
+                       f"{work_dir(spark, 'readmission_study_notes')}")
+    stays = kept.select("hadm_id", "subject_id", "admittime", "dischtime", "age", "gender", "marital_status", "insurance").dropDuplicates(["hadm_id"])
+    gaps_to_next = labels.readmission_label(stays).select("hadm_id", "hours_to_next", F.col("label").alias("target"))
+    texts = notes.merge_notes(t.noteevents.join(kept.select("row_id"), "row_id", "left_semi"))
+    clean = root_words(texts.select("hadm_id", tx.scrub("text").alias("text")), read_table(spark, tables_dir, "word_lists"))
+    table = stays.join(gaps_to_next, "hadm_id").join(clean, "hadm_id").select(
+        "hadm_id", "subject_id", "admittime", "dischtime", "age", features.band("age", (18, 45, 65, 85)).alias("agecat"), "gender",
+        "marital_status", "insurance", "hours_to_next", "target", F.array_join("tokens", " ").alias("clean"))
+    return materialize(table, path or work_dir(spark, "readmission_study_table"))
 
 
 def admission_measures(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
@@ -196,4 +224,28 @@ SELECT * FROM (
 WHERE age > 18
 """
 
+def extended_stay_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Each admission with all summaries, for every ICU stay, service and diagnosis code it has.
+
+    The severity scores are those of the row's own ICU stay. The table replaces the one at
+    `path`; without a path it goes to a new folder below the checkpoint root.
+    """
+    t = Tables(spark, tables_dir)
+    inputs = hospital.severity_inputs(spark, tables_dir)
+    stays = (t.icustays.select("hadm_id", "icustay_id", "first_careunit", "last_careunit", "los")
+             .join(hospital.sapsii_score(spark, tables_dir, inputs).select("icustay_id", "sapsii"), "icustay_id")
+             .join(hospital.sofa_score(spark, tables_dir, inputs).select("icustay_id", "sofa"), "icustay_id")
+             .drop("icustay_id").distinct())
+    services = t.services.select("hadm_id", "prev_service", "curr_service").distinct()
+    diagnoses = t.diagnoses_icd.select("hadm_id", "icd9_code").distinct()
+    admissions = (t.admissions.join(t.patients.select("subject_id", "gender", "dob"), "subject_id")
+                  .withColumn("age", age_years("dob", "admittime")))
+    measures = admission_measures(spark, tables_dir, "inner")
+    table = (admissions.join(measures, "hadm_id").join(stays, "hadm_id").join(services, "hadm_id").join(diagnoses, "hadm_id").select(
+        "subject_id", "hadm_id", "admittime", "dischtime", "deathtime", "first_careunit", "last_careunit", "age", "gender",
+        "marital_status", "insurance", *(c for c in measures.columns if c != "hadm_id"), "sapsii", "sofa", "prev_service",
+        "curr_service", "admission_type", "discharge_location", "admission_location", "icd9_code", "los"))
+    return materialize(table, path or work_dir(spark, "extended_stay_table"))
+
+
 REFERENCE_SQL = {"stay_study_table": STAY_STUDY_TABLE_SQL, "adult_stay_table": ADULT_STAY_TABLE_SQL}
