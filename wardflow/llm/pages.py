@@ -32,35 +32,64 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "samp small span strike strong sub sup time tt u var wbr".split())
 ARTICLE = frozenset("article main".split())
 CONTAINERS = ARTICLE | frozenset("body div section td center blockquote".split())
-# Words in class, id or role that mark an element as not part of the article.
+# Names in class, id or role that mark an element as not part of the article. A
+# name of several words counts if all of them are listed here or only say where:
+# 'cookie-banner' and 'site-header', but not 'has-sidebar' or 'article-header'.
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising banner sponsor sponsored promo nav navbar "
                         "navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside widget cookie "
                         "cookies consent notice alert popup modal newsletter subscribe share sharing social related "
                         "recommended comment comments disqus login search pagination pager".split())
+PLACE_WORDS = frozenset("site main top bottom left right primary secondary global box bar list area section wrapper "
+                        "container block inner".split())
 _WORDS = re.compile(r"[a-z]+")
 
 
+def _names_aside(value: str) -> bool:
+    names = [set(_WORDS.findall(name)) for name in value.lower().split()]
+    return any(words & ASIDE_WORDS and words <= ASIDE_WORDS | PLACE_WORDS for words in names)
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags met since the last text, in an aside, number of its container)."""
+    """Collects (text, tags met since the last text, number of its mark, number of its container)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, int]] = []
-        self.lines: list[tuple[str, int, bool, int]] = []
+        self.open: list[tuple[str, bool, int, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
         self.tags = 0
         #: The container around each container and whether it is an article; 0 is the page.
         self.around = [(0, False)]
-
-    def _state(self) -> tuple[bool, bool, int]:
-        return self.open[-1][1:] if self.open else (False, False, 0)
+        #: The mark around each mark, whether only a name made it, and the articles inside; 0 is no mark.
+        self.marks = [[0, False, 0]]
+
+    def _state(self) -> tuple[bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, 0, 0)
+
+    def asides(self) -> np.ndarray:
+        """For each mark, whether it or one around it holds.
+
+        A name is no proof: it doesn't hold around all articles of a page, nor around most of
+        its text when hardly any is left without a mark.
+        """
+        held = np.bincount([mark for _, _, mark, _ in self.lines], [len(text) for text, *_ in self.lines], len(self.marks))
+        unmarked, articles = held[0], np.array([mark[2] for mark in self.marks])
+        for i in range(len(self.marks) - 1, 0, -1):
+            held[self.marks[i][0]] += held[i]
+            articles[self.marks[i][0]] += articles[i]
+        out = np.zeros(len(self.marks), bool)
+        for i, (parent, by_name, _) in enumerate(self.marks[1:], 1):
+            doubtful = by_name and (articles[i] == articles[0] > 0 or
+                                    held[i] * 2 >= held[0] and unmarked <= (1 - NEARLY_ALL) * held[i])
+            out[i] = out[parent] or not doubtful
+        return out
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            _, aside, container = self._state()
-            self.lines.append((text, self.tags, aside, container))
+            _, mark, container = self._state()
+            self.lines.append((text, self.tags, mark, container))
             self.tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -73,19 +102,22 @@ class _Lines(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        silent, aside, container = self._state()
-        named = {word for key, value in attrs if key in ("class", "id", "role") and value
-                 for word in _WORDS.findall(value.lower())}
+        silent, mark, container = self._state()
         hidden = any(key == "hidden" for key, _ in attrs)
         if tag in ASIDE:
             # An article's own header holds its title.
             marked = tag != "header" or not self.around[container][1]
         else:
-            marked = tag not in ("html", "body") and bool(named & ASIDE_WORDS)
+            marked = tag not in ("html", "body") and any(
+                _names_aside(value) for key, value in attrs if key in ("class", "id", "role") and value)
+        if marked:
+            self.marks.append([mark, tag not in ASIDE, 0])
+            mark = len(self.marks) - 1
+        self.marks[mark][2] += tag in ARTICLE
         if tag in CONTAINERS:
             self.around.append((container, tag in ARTICLE))
             container = len(self.around) - 1
-        self.open.append((tag, silent or hidden or tag in SILENT, aside or marked, container))
+        self.open.append((tag, silent or hidden or tag in SILENT, mark, container))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -148,7 +180,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = [line for line in parser.lines if not line[2]]
+    asides = parser.asides()
+    lines = [line for line in parser.lines if not asides[line[2]]]
     if not lines:
         return ""
     size = np.array([len(line[0]) for line in lines], float)
