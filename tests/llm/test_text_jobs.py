@@ -79,6 +79,22 @@ def test_main_text_of_an_article_split_over_sections(sizes):
     assert pages.main_text(html) == "\n\n".join(text for part in parts for text in part)
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="site has-sidebar">{}</div>', '<article class="post category-social">{}</article>', '<main class="no-comments">{}</main>',
+    '<div class="sidebar"><article>{}</article></div>', '<div id="related">{}</div>', '<section class="widget area"><main>{}</main></section>'])
+def test_class_names_do_not_cost_an_article(page):
+    text = ["The title", "A paragraph of some length that tells the story.", "And another one that brings it to its end."]
+    body = f'<div class="article-header"><h1>{text[0]}</h1></div><p>{text[1]}</p><p>{text[2]}</p>'
+    around = '<nav><a>Home</a></nav><div class="cookie-banner">We use cookies.</div>{}<div class="site-footer">Imprint</div>'
+    assert pages.main_text(around.format(page.format(body))) == "\n\n".join(text)
+
+
+def test_comments_in_article_elements_stay_out():
+    html = ('<article><p>The story is told in one long paragraph of text.</p></article><section class="comments">'
+            '<article class="comment">I read it.</article><article class="comment">So did I, twice in fact.</article></section>')
+    assert pages.main_text(html) == "The story is told in one long paragraph of text."
+
+
 def test_page_rows_with_nulls(spark):
     table = spark.createDataFrame([(1, "u", None, "a"), (None, None, "", "b"), (3, "v", "just text", "c")],
                                   "page_id long, url string, html string, text string")

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -38,9 +38,9 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-@cache
-def _word_chars() -> np.ndarray:
-    return np.array([chr(i).isalnum() or i == ord("_") for i in range(0x110000)])
+def _is_word_char(chars: np.ndarray) -> np.ndarray:
+    found, place = np.unique(chars, return_inverse=True)
+    return np.array([chr(i).isalnum() or i == ord("_") for i in found.tolist()], bool)[place]
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -54,7 +54,7 @@ def terms_of(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     """
     texts = [(text or "").lower() for text in texts]
     chars = np.frombuffer("\n".join(texts).encode("utf-32-le", "replace"), "<u4")
-    edges = np.flatnonzero(np.diff(_word_chars()[chars], prepend=False, append=False))
+    edges = np.flatnonzero(np.diff(_is_word_char(chars), prepend=False, append=False))
     start, end = edges[::2], edges[1::2]
     letters = (chars.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
     letters ^= letters >> np.uint64(31)
