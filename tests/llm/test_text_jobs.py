@@ -168,7 +168,8 @@ def test_terms_are_words_and_starts_of_longer_words():
 
 
 def test_nearest_examples_equal_brute_force(monkeypatch):
-    monkeypatch.setattr(toxicity, "COMMON", 9)
+    for name, value in {"COMMON": 9, "BLOCK": 16, "PIVOTS": 5, "PART": 100}.items():
+        monkeypatch.setattr(toxicity, name, value)
     rng = np.random.default_rng(2)
     terms = np.unique(toxicity.terms_of([f"t{i}" for i in range(40)])[1])
     importance = rng.uniform(1, 3, 40)
@@ -182,6 +183,16 @@ def test_nearest_examples_equal_brute_force(monkeypatch):
         assert np.allclose(cosines, np.sort(dense @ dense[n])[::-1][:toxicity.NEIGHBOURS], atol=1e-6)
 
 
+def test_calibrated_votes_match_the_share_of_labels():
+    rng = np.random.default_rng(4)
+    votes = rng.uniform(0.01, 0.99, 20_000)
+    odds = np.log(votes / (1 - votes))
+    toxic = (rng.uniform(size=len(votes)) < 1 / (1 + np.exp(1 - 2 * odds))).astype(int)
+    slope, shift = toxicity.fit_calibration(votes, toxic)
+    assert abs(slope - 2) < 0.1 and abs(shift + 1) < 0.1
+    assert toxicity.fit_calibration(votes, np.zeros(len(votes))) == (1.0, 0.0)
+
+
 def test_toxicity_learns_from_labels(spark):
     # "gruk" and "blarg" are made-up insults.
     rows = [(i, _prose(i, 40) + (" gruk blarg" if i % 3 == 0 else ""), "x", "en") for i in range(240)] + [(500, None, "x", "en")]

@@ -7,11 +7,13 @@ example holds. A term weighs by TF-IDF, times the number of standard deviations
 by which toxic examples hold it more often than clean ones where that is over 1:
 a few insults among hundreds of other words would not count otherwise.
 
-Terms are 64-bit hashes, and examples travel packed. The most common terms are
-compared by a matrix product, the others by their lists of examples.
+Terms are 64-bit hashes, and examples travel packed. The index holds a list of
+examples per term. Lists of the most common terms are cut into blocks with their
+largest weights, so that blocks out of reach of a document's nearest are skipped.
 
-The score is the neighbours' labels weighted by squared cosine, drawn towards
-the base rate: a document that resembles no example gets the base rate.
+A document's vote is its neighbours' labels weighted by squared cosine, drawn
+towards the base rate. A logistic curve, fitted on the votes of examples that
+are left out of their own neighbours, turns votes into probabilities.
 """
 
 from __future__ import annotations
@@ -27,12 +29,19 @@ from pyspark.sql import DataFrame, functions as F
 from wardflow.llm.components import saved
 
 MAX_EXAMPLES = 30_000
+#: Examples whose votes the calibration is fitted on.
+MAX_CALIBRATION = 2_000
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 1.0
 STARTS = (4, 5)
-#: Terms in the matrix product, and texts compared at once.
+#: Terms whose weights lie in blocks, examples in a block, and kinds of examples.
 COMMON = 1024
+BLOCK = 256
+PIVOTS = 24
+#: Texts compared at once, and texts or examples unpacked at once.
 TEXTS = 64
+PART = 1024
+ROUNDING = 1e-5
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -96,62 +105,141 @@ def packed(row: np.ndarray, term: np.ndarray, count: np.ndarray, texts: int) ->
 
 
 class NearestExamples:
-    """Exact top neighbours by cosine among `vectors`, the examples' packed terms."""
+    """Exact top neighbours by cosine among `vectors`, the examples' packed terms.
+
+    Examples alike lie in the same blocks. Lists of the rarer terms are walked
+    first. A block's largest weight of each common term then bounds what its
+    examples can still gain, and blocks that can't reach a text's top are skipped.
+    """
 
     def __init__(self, terms: np.ndarray, importance: np.ndarray, base_rate: float, ids: np.ndarray, toxic: np.ndarray,
                  vectors: list[bytes]):
         self.terms, self.importance, self.base_rate = terms, importance, base_rate
         self.ids, self.toxic, self.vectors = ids, toxic, vectors
 
+    def _parts(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Place in `order`, term and weight of the examples' terms, some examples at a time."""
+        for first in range(0, len(order), PART):
+            parts = [np.frombuffer(zlib.decompress(self.vectors[i]), "<i4").reshape(2, -1) for i in order[first:first + PART]]
+            row = np.repeat(np.arange(len(parts)), [part.shape[1] for part in parts])
+            term = np.concatenate([np.cumsum(part[0]) for part in parts])
+            yield row + first, term, unit_weights(row, term, np.concatenate([part[1] for part in parts]), self.importance)
+
     @cached_property
-    def _lists(self) -> tuple[np.ndarray, ...]:
-        """The matrix of common terms, each term's row there or -1, and the other terms' lists: starts, examples, weights."""
-        parts = [np.frombuffer(zlib.decompress(vector), "<i4").reshape(2, -1) for vector in self.vectors]
-        example = np.repeat(np.arange(len(parts), dtype=np.int32), [part.shape[1] for part in parts])
-        term = np.concatenate([np.cumsum(part[0], dtype=np.int32) for part in parts] or [np.empty(0, np.int32)])
-        count = np.concatenate([part[1] for part in parts] or [np.empty(0, np.int32)])
-        weight = unit_weights(example, term, count, self.importance).astype(np.float32)
-        held = np.bincount(term, minlength=len(self.terms))
+    def _index(self) -> tuple[np.ndarray, ...]:
+        """Order of the examples, pivots, place of each common term or -1, blocks, their maxima, and the rarer terms' lists."""
+        count = len(self.vectors)
+        held = np.zeros(len(self.terms), np.int64)
+        for _, term, _ in self._parts(np.arange(count)):
+            held += np.bincount(term, minlength=len(held))
         common = np.argsort(-held, kind="stable")[:COMMON]
-        place = np.full(len(self.terms), -1, np.int32)
+        place = np.full(len(held), -1, np.int32)
         place[common] = np.arange(len(common))
-        matrix = np.zeros((len(common), len(self.ids)), np.float32)
-        at = place[term]
-        matrix[at[at >= 0], example[at >= 0]] = weight[at >= 0]
-        rest = np.flatnonzero(at < 0)
-        rest = rest[np.argsort(term[rest], kind="stable")]
         held[common] = 0
-        return matrix, place, np.append(0, np.cumsum(held)), example[rest], weight[rest]
+        starts = np.append(0, np.cumsum(held))
+        dense = np.zeros((-(-count // BLOCK) * BLOCK, len(common)), np.float32)
+        for row, term, weight in self._parts(np.arange(count)):
+            at = place[term]
+            dense[row[at >= 0], at[at >= 0]] = weight[at >= 0]
+        pivots, nearest = dense[:1], dense[:count] @ dense[0] if count else np.empty(0)
+        kind = np.zeros(count, np.int64)
+        for number in range(1, min(PIVOTS, count)):
+            pivots = np.vstack([pivots, dense[np.argmin(nearest)]])
+            likeness = dense[:count] @ pivots[-1]
+            kind[likeness > nearest] = number
+            nearest = np.maximum(nearest, likeness)
+        order = np.argsort(kind, kind="stable")
+        dense[:] = 0
+        example, weights, free = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.float32), starts[:-1].copy()
+        for row, term, weight in self._parts(order):
+            at = place[term]
+            dense[row[at >= 0], at[at >= 0]] = weight[at >= 0]
+            rare = np.flatnonzero(at < 0)
+            rare = rare[np.argsort(term[rare], kind="stable")]
+            own, first, size = np.unique(term[rare], return_index=True, return_counts=True)
+            slot = np.repeat(free[own] - first, size) + np.arange(len(rare))
+            example[slot], weights[slot] = row[rare], weight[rare]
+            free[own] += size
+        blocks = dense.reshape(-1, BLOCK, len(common))
+        return order, pivots, place, blocks, blocks.max(axis=1), starts, example, weights
+
+    def _cosines(self, common: np.ndarray, rare: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosines of texts with all examples in order; those that can't be among the nearest may be too low."""
+        _, _, _, blocks, largest, starts, example, weights = self._index
+        cosines = np.empty((len(common), len(blocks) * BLOCK), np.float32)
+        for own, (term, weight) in zip(cosines, rare):
+            begin, count = starts[term], starts[term + 1] - starts[term]
+            entry = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+            own[:] = np.bincount(example[entry], weights[entry] * np.repeat(weight.astype(np.float32), count), len(own))
+        by_block = cosines.reshape(len(common), len(blocks), BLOCK)
+        bound = by_block.max(axis=2) + common @ largest.T
+        todo = bound >= bound.max(axis=1, keepdims=True)
+        while todo.any():
+            for block in np.flatnonzero(todo.any(axis=0)):
+                texts = np.flatnonzero(todo[:, block])
+                by_block[texts, block] += common[texts] @ blocks[block].T
+            bound[todo] = -1
+            last = min(NEIGHBOURS, cosines.shape[1])
+            reached = -np.partition(-cosines, last - 1, axis=1)[:, last - 1:last]
+            todo = bound >= np.maximum(reached - ROUNDING, 0)
+        return cosines
 
     def nearest(self, texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, rows and cosines of the nearest examples, best first, without those of cosine zero."""
-        matrix, place, starts, example, weights = self._lists
-        for first in range(0, len(texts), TEXTS):
-            some = texts[first:first + TEXTS]
-            row, term, count = known_terms(some, self.terms)
-            weight = unit_weights(row, term, count, self.importance)
-            at = place[term]
-            common = np.zeros((len(some), len(matrix)), np.float32)
-            common[row[at >= 0], at[at >= 0]] = weight[at >= 0]
-            cosines = common @ matrix
-            row, term, weight = row[at < 0], term[at < 0], weight[at < 0]
-            bounds = np.searchsorted(row, np.arange(len(some) + 1))
-            for i, cosine in enumerate(cosines):
-                own = slice(bounds[i], bounds[i + 1])
-                begin, count = starts[term[own]], starts[term[own] + 1] - starts[term[own]]
-                entry = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
-                cosine = cosine + np.bincount(example[entry], weights[entry] * np.repeat(weight[own], count), len(cosine))
-                best = np.argpartition(-cosine, NEIGHBOURS)[:NEIGHBOURS] if len(cosine) > NEIGHBOURS else np.arange(len(cosine))
-                best = best[np.lexsort((best, -cosine[best]))]
-                best = best[cosine[best] > 0]
-                yield best, cosine[best]
-
-    def scores(self, texts: Sequence[str | None]) -> Iterator[tuple[float, list[int]]]:
-        """For each text, its score and the ids of its nearest examples."""
-        for rows, cosines in self.nearest(texts):
-            votes = cosines ** 2
-            score = (votes @ self.toxic[rows] + PRIOR_WEIGHT * self.base_rate) / (votes.sum() + PRIOR_WEIGHT)
-            yield float(score), self.ids[rows].tolist()
+        if not self.vectors:
+            yield from ((np.empty(0, np.int64), np.empty(0)) for _ in texts)
+            return
+        order, pivots, place, *_ = self._index
+        for first in range(0, len(texts), PART):
+            common, rare = np.zeros((min(PART, len(texts) - first), pivots.shape[1]), np.float32), []
+            for some in range(first, min(first + PART, len(texts)), TEXTS):
+                row, term, count = known_terms(texts[some:min(some + TEXTS, first + PART)], self.terms)
+                weight, at = unit_weights(row, term, count, self.importance), place[term]
+                common[row[at >= 0] + some - first, at[at >= 0]] = weight[at >= 0]
+                row, term, weight = row[at < 0], term[at < 0], weight[at < 0]
+                bounds = np.searchsorted(row, np.arange(min(TEXTS, len(common) + first - some) + 1))
+                rare += [(term[a:b], weight[a:b]) for a, b in zip(bounds, bounds[1:])]
+            alike = np.argsort((common @ pivots.T).argmax(axis=1), kind="stable")
+            found = {}
+            for some in range(0, len(alike), TEXTS):
+                group = alike[some:some + TEXTS]
+                for i, cosine in zip(group, self._cosines(common[group], [rare[i] for i in group])[:, :len(order)]):
+                    best = np.argpartition(-cosine, NEIGHBOURS)[:NEIGHBOURS] if len(cosine) > NEIGHBOURS else np.arange(len(cosine))
+                    best = best[np.lexsort((order[best], -cosine[best]))]
+                    best = best[cosine[best] > 0]
+                    found[i] = order[best], cosine[best].astype(float)
+            yield from (found[i] for i in range(len(common)))
+
+    def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+        """The neighbours' labels weighted by squared cosine, drawn towards the base rate."""
+        votes = cosines ** 2
+        return float((votes @ self.toxic[rows] + PRIOR_WEIGHT * self.base_rate) / (votes.sum() + PRIOR_WEIGHT))
+
+
+def _log_odds(votes: np.ndarray) -> np.ndarray:
+    votes = np.clip(votes, 1e-6, 1 - 1e-6)
+    return np.log(votes / (1 - votes))
+
+
+def fit_calibration(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of the logistic curve from the votes' log odds to labels, by Newton's method.
+
+    Targets lie a little inside 0 and 1, so votes that part the labels cleanly have a finite fit.
+    """
+    ones, zeros = (toxic == 1).sum(), (toxic == 0).sum()
+    target = np.where(toxic == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+    design, known = np.column_stack([_log_odds(votes), np.ones(len(votes))]), np.array([1.0, 0.0])
+    found = known
+    for _ in range(30 if ones and zeros else 0):
+        chance = calibrate(votes, found)
+        slope = design.T @ (chance - target) + (found - known)
+        found = found - np.linalg.solve((design.T * (chance * (1 - chance))) @ design + np.eye(2), slope)
+    return tuple(found.tolist()) if np.isfinite(found).all() and found[0] > 0 else (1.0, 0.0)
+
+
+def calibrate(votes: np.ndarray, curve: Sequence[float]) -> np.ndarray:
+    """Probabilities of votes under a fitted curve."""
+    return 1 / (1 + np.exp(-np.clip(curve[0] * _log_odds(votes) + curve[1], -500, 500)))
 
 
 def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,8 +255,8 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"term": term, "toxic": counts, "clean": np.bincount(at, minlength=len(term)) - counts})
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> NearestExamples:
-    """Build the index from documents (doc_id, text) and labels (doc_id, toxic).
+def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> tuple[NearestExamples, DataFrame]:
+    """Build the index from documents (doc_id, text) and labels (doc_id, toxic); also return the examples.
 
     At most `max_examples` labelled documents are used, picked by a hash of the
     id. Equal texts are one example. Rows without an id or label are left out.
@@ -183,7 +271,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     toxic, clean = (n or 0 for n in examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
     none = np.empty(0, np.int64)
     if not toxic or not clean:
-        return NearestExamples(none, none, float(toxic > 0), none, none, [])
+        return NearestExamples(none, none, float(toxic > 0), none, none, []), examples
     counts = (examples.mapInPandas(_term_counts, "term long, toxic long, clean long")
               .groupBy("term").agg(F.sum("toxic").cast("int").alias("toxic"), F.sum("clean").cast("int").alias("clean"))
               .toArrow().to_pandas().sort_values("term"))
@@ -206,23 +294,39 @@ def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
 
     rows = examples.mapInPandas(vectors, "doc_id long, toxic int, vector binary").toArrow()
     return NearestExamples(terms, importance, toxic / (toxic + clean), rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float),
-                           rows["vector"].to_pylist())
+                           rows["vector"].to_pylist()), examples
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """(doc_id, score, nearest) for every row; `nearest` lists the ids of its nearest examples.
 
-    Null and empty texts get the base rate of toxic examples. Without labels of
-    both kinds every score is 0 or 1, the only label there is, or 0 without any.
+    Null and empty texts get the score of the base rate. Without labels of both
+    kinds every score is 0 or 1, the only label there is, or 0 without any.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    index = docs.sparkSession.sparkContext.broadcast(fit_examples(rows, labels, max_examples))
+    fitted, examples = fit_examples(rows, labels, max_examples)
+    index = docs.sparkSession.sparkContext.broadcast(fitted)
+
+    def left_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            votes = []
+            for own, (near, cosines) in zip(batch["doc_id"], index.value.nearest(batch["text"].tolist())):
+                others = index.value.ids[near] != own
+                votes.append(index.value.vote(near[others], cosines[others]))
+            yield pd.DataFrame({"vote": votes, "toxic": batch["toxic"]})
+
+    curve = None
+    if fitted.vectors:
+        some = examples.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(MAX_CALIBRATION).repartition(8)
+        votes = some.mapInPandas(left_out, "vote double, toxic int").toPandas()
+        curve = fit_calibration(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(index.value.scores(batch["text"].tolist()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": [s for s, _ in found],
-                                "nearest": [ids for _, ids in found]})
+            found = list(index.value.nearest(batch["text"].tolist()))
+            votes = np.array([index.value.vote(*near) for near in found], float)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": calibrate(votes, curve) if curve else votes,
+                                "nearest": [index.value.ids[near].tolist() for near, _ in found]})
 
     return rows.mapInPandas(score, "doc_id long, score double, nearest array<long>")
