@@ -102,12 +102,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self[name]
-
-
-def read_study_table(spark: SparkSession, path: str, sep: str = ",", index_col: str | None = None) -> DataFrame:
-    """Read an exported study table (CSV with a header, comma or semicolon separated)."""
-    df = (spark.read.option("header", True).option("sep", sep)
-          .option("inferSchema", True).csv(path))
-    if index_col and index_col in df.columns:
-        df = df.withColumnRenamed(index_col, "row_key")
-    return df
