@@ -24,6 +24,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from wardflow.llm.components import saved
@@ -242,6 +243,14 @@ def calibrate(votes: np.ndarray, curve: Sequence[float]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(curve[0] * _log_odds(votes) + curve[1], -500, 500)))
 
 
+def opened(shared: Broadcast) -> NearestExamples:
+    """The index of broadcast plain data, built once per worker."""
+    known = shared.value
+    if "index" not in known:
+        known["index"] = NearestExamples(**known)
+    return known["index"]
+
+
 def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents with each term, by label."""
     for batch in batches:
@@ -306,14 +315,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     fitted, examples = fit_examples(rows, labels, max_examples)
-    index = docs.sparkSession.sparkContext.broadcast(fitted)
+    index = docs.sparkSession.sparkContext.broadcast(vars(fitted))
 
     def left_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             votes = []
-            for own, (near, cosines) in zip(batch["doc_id"], index.value.nearest(batch["text"].tolist())):
-                others = index.value.ids[near] != own
-                votes.append(index.value.vote(near[others], cosines[others]))
+            for own, (near, cosines) in zip(batch["doc_id"], opened(index).nearest(batch["text"].tolist())):
+                others = opened(index).ids[near] != own
+                votes.append(opened(index).vote(near[others], cosines[others]))
             yield pd.DataFrame({"vote": votes, "toxic": batch["toxic"]})
 
     curve = None
@@ -324,9 +333,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(index.value.nearest(batch["text"].tolist()))
-            votes = np.array([index.value.vote(*near) for near in found], float)
+            found = list(opened(index).nearest(batch["text"].tolist()))
+            votes = np.array([opened(index).vote(*near) for near in found], float)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": calibrate(votes, curve) if curve else votes,
-                                "nearest": [index.value.ids[near].tolist() for near, _ in found]})
+                                "nearest": [opened(index).ids[near].tolist() for near, _ in found]})
 
     return rows.mapInPandas(score, "doc_id long, score double, nearest array<long>")
