@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +70,20 @@ def test_lsa_matches_numpy(spark, sf001):
     f = {r.hadm_id: r.features for r in feats.collect()}
     m = np.array([f[h][:k] for h in ids])
     assert np.allclose(np.abs(m), np.abs(a @ np.linalg.svd(a)[2][:k].T), atol=1e-6 * exact[0])
+
+
+def shuffles_of_terms(df):
+    """The plan's shuffles that deal rows by term."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Exchange hashpartitioning\([^)]*term#", plan)
+
+
+DOCS_WITH_A_REPEATED_ID = [(1, "aa bb aa"), (1, "bb"), (2, "Aa"), (3, None), (None, "bb aa")]
+
+
+def test_terms_are_counted_where_their_document_lies(spark):
+    docs = spark.createDataFrame(DOCS_WITH_A_REPEATED_ID, "hadm_id long, text string")
+    counts = vectorize.term_counts(docs)
+    assert not shuffles_of_terms(counts)
+    assert {tuple(r) for r in counts.collect()} == {
+        (1, "aa", 2), (1, "bb", 2), (1, "aa bb", 1), (1, "bb aa", 1), (2, "aa", 1), (None, "aa", 1), (None, "bb", 1), (None, "bb aa", 1)}
