@@ -87,3 +87,12 @@ def test_terms_are_counted_where_their_document_lies(spark):
     assert not shuffles_of_terms(counts)
     assert {tuple(r) for r in counts.collect()} == {
         (1, "aa", 2), (1, "bb", 2), (1, "aa bb", 1), (1, "bb aa", 1), (2, "aa", 1), (None, "aa", 1), (None, "bb", 1), (None, "bb aa", 1)}
+
+
+def test_bag_of_words_shuffles_no_terms(spark):
+    docs = spark.createDataFrame(DOCS_WITH_A_REPEATED_ID, "hadm_id long, text string")
+    vocab = spark.createDataFrame([("aa", 0), ("bb", 1)], "term string, index int")
+    counts, present = vectorize.bag_of_words(docs, vocab), vectorize.bag_of_words(docs, vocab, binary=True)
+    assert not shuffles_of_terms(counts)
+    assert {tuple(r) for r in counts.collect()} == {(1, "aa", 2), (1, "bb", 2), (2, "aa", 1), (None, "aa", 1), (None, "bb", 1)}
+    assert {r["count"] for r in present.collect()} == {1}
