@@ -96,3 +96,11 @@ def test_bag_of_words_shuffles_no_terms(spark):
     assert not shuffles_of_terms(counts)
     assert {tuple(r) for r in counts.collect()} == {(1, "aa", 2), (1, "bb", 2), (2, "aa", 1), (None, "aa", 1), (None, "bb", 1)}
     assert {r["count"] for r in present.collect()} == {1}
+
+
+def test_tfidf_shuffles_no_terms(spark):
+    docs = spark.createDataFrame(DOCS_WITH_A_REPEATED_ID, "hadm_id long, text string")
+    weights = vectorize.tfidf(docs, vectorize.build_vocabulary(docs, min_df=1, max_df=1.0))
+    assert not shuffles_of_terms(weights) and "Join" not in weights._jdf.queryExecution().executedPlan().toString()
+    squares = weights.groupBy("hadm_id").agg(F.sum(F.col("weight") ** 2).alias("length")).collect()
+    assert len(squares) == 3 and all(r.length == pytest.approx(1) for r in squares)
