@@ -6,9 +6,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardflow.llm import fingerprints, packing, pages, quality, toxicity
+from wardflow.llm import fingerprints, packing, pages, private_data, quality, toxicity
 
 DOCS = "doc_id long, text string, ids string, lang string"
 WORDS = "the cat sat on a mat and saw some birds near water".split()
@@ -211,3 +212,13 @@ def test_clean_examples_are_neighbours_of_clean_texts(spark):
     found = {row["doc_id"]: row["nearest"] for row in toxicity.score_toxicity(docs, labels).collect()}
     for i in range(200):
         assert len(found[i]) == toxicity.NEIGHBOURS and all((n % 3 == 0) == (i % 3 == 0) for n in found[i])
+
+
+def test_trees_learn_from_every_labelled_proposal(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(private_data, "saved", lambda rows: seen.append(rows.count()) or rows.limit(0))
+    features = [(F.col("id") % 7).cast("double").alias(name) for name in private_data.FEATURES]
+    proposals = spark.range(20_100).select(F.col("id").alias("doc_id"), F.col("id").alias("text_hash"), F.lit(0).alias("start"),
+                                           (F.col("id") % 2).cast("double").alias("label"), *features)
+    assert private_data._accepted(proposals, 0.99).count() == 0
+    assert seen == [20_100]

@@ -42,7 +42,6 @@ FEATURES = ("digits", "separators", "groups", "brackets", "dots", "at", "hint")
 COUNTRY_CODE = r"^\+[0-9]{1,3}(?=[ (.-])[ .-]*"
 PHONE_DIGITS = 15
 ACCOUNT = "^[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}$"
-MAX_EXAMPLES = 20_000
 MIN_EXAMPLES = 20
 PRECISION = 0.99
 MATCH = "struct<start:int,end:int,hit:string,before:string,after:string>"
@@ -118,8 +117,7 @@ def _runs_into_letters(proposal: Column) -> Column:
 def _accepted(proposals: DataFrame, precision: float) -> DataFrame:
     """Proposals without a label that the trees accept."""
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(proposals)
-    labelled = (rows.where("label is not null").orderBy(F.xxhash64("doc_id", "text_hash", "start")).limit(MAX_EXAMPLES)
-                .withColumn("held_out", F.pmod(F.xxhash64("text_hash", "start"), F.lit(4)) == 0))
+    labelled = rows.where("label is not null").withColumn("held_out", F.pmod(F.xxhash64("text_hash", "start"), F.lit(4)) == 0)
     labelled = saved(labelled.select("features", "label", "held_out"))
     counts = labelled.where("not held_out").agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     if min(counts[0] or 0, counts[1] or 0) < MIN_EXAMPLES:
