@@ -7,7 +7,7 @@ import pytest
 
 from conftest import assert_same
 from wardflow.functions.text import normalize_text, scrub
-from wardflow.operators import gaps
+from wardflow.operators import events, gaps
 from wardflow.plans import hospital, study_tables
 
 
@@ -93,6 +93,12 @@ def test_gaps_are_filled_across_slices(spark, monkeypatch, slice_rows):
     assert [found["b", i * i] for i in range(7)] == pytest.approx([2, 1.5, 1, 0.5, 0, -0.5, -1])
 
 
+def test_gaps_are_filled_without_reading_ahead_for_every_row(spark):
+    rows = spark.createDataFrame([(1, 1, 2.0), (1, 2, None)], "id long, place long, value double")
+    for filled in (gaps.fill_gaps(rows.drop("id"), "place", ["value"]), events.interpolate_series(rows, "id", ["place"], "value")):
+        assert "currentrow$(), unboundedfollowing$()" not in filled._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_informative_columns(spark):
     rows = spark.createDataFrame([(1, None, 5, None), (2, None, 5, None), (3, 1, None, None), (3, 2, 5, None), (3, 2, 5, None)],
                                  "varied int, sparse int, constant int, empty int")

@@ -43,9 +43,11 @@ def fill_gaps(df: DataFrame, order: str, cols: list[str]) -> DataFrame:
                      F.last("tail", ignorenulls=True).over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
                      F.first("head", ignorenulls=True).over(by_slice.rowsBetween(1, Window.unboundedFollowing)).alias("later")))
 
-    inside = Window.partitionBy("column", "slice").orderBy("position")
-    before = F.coalesce(F.last(known, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)), "earlier")
-    after = F.coalesce(F.first(known, ignorenulls=True).over(inside.rowsBetween(0, Window.unboundedFollowing)), "later")
+    # Both directions look back along their own order: a frame that reaches ahead reads the rest of its slice for every row.
+    slices = Window.partitionBy("column", "slice")
+    latest = lambda order: F.last(known, ignorenulls=True).over(slices.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    before = F.coalesce(latest(F.col("position")), "earlier")
+    after = F.coalesce(latest(F.col("position").desc()), "later")
     near = long.join(edges, ["column", "slice"]).select(order, "column", "position", "value", before.alias("before"), after.alias("after"))
     step = (F.col("after.value") - F.col("before.value")) / (F.col("after.position") - F.col("before.position"))
     between = F.col("before.value") + step * (F.col("position") - F.col("before.position"))
