@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,13 @@ def test_index_tokens(spark):
     assert got == [(0, "a", 0, 0), (1, "bb", 2, 1), (2, "a", 6, 0), (3, "c", 9, 2)]
 
 
+def test_index_tokens_of_a_long_document(spark):
+    docs = spark.range(1).select(F.col("id").alias("hadm_id"), F.array_join(F.sequence(F.lit(100_000), F.lit(299_999)), " ").alias("text"))
+    began = time.monotonic()
+    last = notes.index_tokens(docs).where("position = type_id AND start = 7 * position").agg(F.count("token"), F.max("token")).first()
+    assert tuple(last) == (200_000, "299999") and time.monotonic() - began < 60
+
+
 def test_chunks(spark):
     docs = spark.createDataFrame([(1, [str(i) for i in range(600)]), (2, [])], "hadm_id long, tokens array<string>")
     got = notes.chunk_tokens(docs).orderBy("chunk").collect()
