@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import functions as F
 
 from conftest import assert_same
@@ -72,6 +73,16 @@ def test_lsa_matches_numpy(spark, sf001):
     assert np.allclose(np.abs(m), np.abs(a @ np.linalg.svd(a)[2][:k].T), atol=1e-6 * exact[0])
 
 
+def test_lsa_builds_no_matrix_of_terms_by_terms(spark, monkeypatch):
+    def refuse(matrix):
+        raise AssertionError("terms × terms on the Spark driver")
+
+    monkeypatch.setattr(RowMatrix, "computeGramianMatrix", refuse)
+    docs = spark.createDataFrame([(1, "aa aa"), (2, "bb")], "hadm_id long, text string")
+    _, values = vectorize.lsa(docs, vectorize.build_vocabulary(docs, min_df=1, max_df=1.0))
+    assert values == pytest.approx([5 ** 0.5, 1])
+
+
 def shuffles_of_terms(df):
     """The plan's shuffles that deal rows by term."""
     plan = df._jdf.queryExecution().executedPlan().toString()
