@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from wardflow.operators import models
+from wardflow.plans import modeling
 
 
 class Watched:
@@ -31,3 +32,12 @@ def test_a_classifier_is_fitted_on_saved_vectors(spark, capsys):
     assert "Aggregate" not in capsys.readouterr().out
     scores = [r.score for r in models.with_score(model.transform(train)).orderBy("x").collect()]
     assert len(scores) == 40 and scores == sorted(scores)
+
+
+def test_permutation_importance_needs_no_notes(spark, sf0001, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("notes were read")
+
+    monkeypatch.setattr(modeling.notes, "merge_notes", refuse)
+    found = {r.feature: r for r in modeling.permutation_importance(spark, sf0001, repeats=2).collect()}
+    assert set(found) == {*modeling.CATEGORICAL, *modeling.STAY_NUMERIC}
