@@ -1,5 +1,6 @@
 """What classifiers are fitted on."""
 
+import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -34,6 +35,12 @@ def test_a_classifier_is_fitted_on_saved_vectors(spark, capsys):
     assert len(scores) == 40 and scores == sorted(scores)
 
 
+@pytest.mark.parametrize("rows, copies, parts", [(10, 1, 1), (120_000, 1, 5), (120_000, 5, 1)])
+def test_fits_of_many_rows_have_many_tasks(spark, rows, copies, parts):
+    sized = models.right_size(spark.range(rows, numPartitions=2), copies)
+    assert sized.rdd.getNumPartitions() == parts and sized.distinct().count() == rows
+
+
 def test_permutation_importance_needs_no_notes(spark, sf0001, monkeypatch):
     def refuse(*_):
         raise AssertionError("notes were read")
