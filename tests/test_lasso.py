@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from wardflow.operators import lasso
 from wardflow.operators.lasso import select_by_lasso
 from wardflow.plans import studies
 
@@ -35,6 +36,19 @@ def test_lasso_equals_plain_solver(spark):
     assert max(r["importance"] for r in found) == 100
 
 
+def test_optimum_is_checked_without_single_weights(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("every weight was joined")
+
+    monkeypatch.setattr(lasso, "optimality_gap", refuse)
+    x = np.random.default_rng(6).random((80, 4))
+    y = (x[:, 0] * 3 - x[:, 1] * 2 > 0.6).astype(float)
+    rows = spark.createDataFrame([(i, float(y[i]), x[i].tolist()) for i in range(80)], "id long, label double, x array<double>")
+    found = select_by_lasso(rows.withColumn("features", array_to_vector("x")), None, list("abcd"), "id", allowed_gap=1e-3).collect()
+    assert {r["term"]: r["coefficient"] for r in found} == pytest.approx(
+        {t: w for t, w in zip("abcd", _plain_lasso(x, y)) if w != 0}, abs=1e-3)
+
+
 def test_terms_kept_from_notes(spark, sf001, tmp_path):
     kept = studies.select_by_coefficients(spark, sf001, str(tmp_path / "reduced"), penalty=0.1).collect()
     terms = {r["term"] for r in kept}
