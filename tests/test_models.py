@@ -1,11 +1,13 @@
 """What classifiers are fitted on."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from wardflow.operators import models
+from wardflow.operators import logistic, models
 from wardflow.plans import modeling
 
 
@@ -48,3 +50,29 @@ def test_permutation_importance_needs_no_notes(spark, sf0001, monkeypatch):
     monkeypatch.setattr(modeling.notes, "merge_notes", refuse)
     found = {r.feature: r for r in modeling.permutation_importance(spark, sf0001, repeats=2).collect()}
     assert set(found) == {*modeling.CATEGORICAL, *modeling.STAY_NUMERIC}
+
+
+def test_penalised_models_fitted_together_equal_single_fits(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.normal(60, 20, 300), rng.integers(0, 2, (300, 4))])
+    y = (x[:, 0] / 20 + 2 * x[:, 1] - x[:, 2] + rng.normal(size=300) > 3.5).astype(int)
+    rows = spark.createDataFrame([(i, int(y[i]), i % 3, Vectors.dense(x[i])) for i in range(300)],
+                                 ["id", "label", "fold", "features"]).repartition(3)
+    settings = [{"C": c, "l1_ratio": r} for c in (0.05, 1.0, 1000.0) for r in (0.0, 0.5, 1.0)]
+    found = {}
+    for r in logistic.held_out_scores(rows, settings).collect():
+        found.setdefault((r.setting, r.fold), []).append(r.score)
+    assert len(found) == 27 and all(len(scores) == 100 for scores in found.values())
+    for at in (0, 4, 8):
+        single = LogisticRegression(regParam=1 / (settings[at]["C"] * 200), elasticNetParam=settings[at]["l1_ratio"],
+                                    standardization=False, maxIter=2000, tol=1e-12).fit(rows.where("fold != 1"))
+        expected = [r.score for r in models.with_score(single.transform(rows.where("fold = 1"))).collect()]
+        assert sorted(found[at, 1]) == pytest.approx(sorted(expected), abs=1e-3)
+
+    def refuse(*_, **__):
+        raise AssertionError("a setting was fitted on its own")
+
+    monkeypatch.setattr(models, "fit", refuse)
+    result = models.cross_validate(rows.drop("fold"), rows.select("id", "fold"), "id", "EN", settings)
+    result = result.collect()
+    assert len(result) == 9 and all(0.8 < r.mean_auc <= 1 for r in result)
